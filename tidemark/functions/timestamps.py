@@ -47,13 +47,13 @@ def parse_iso_instant(text: Column) -> Column:
         F.regexp_extract(text, ISO_INSTANT, 2),
     )
     sign = F.when(F.regexp_extract(text, ISO_INSTANT, 4) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.regexp_extract(text, ISO_INSTANT, 5)
-    minutes = F.regexp_extract(text, ISO_INSTANT, 6)
+    hours = F.regexp_extract(text, ISO_INSTANT, 5).try_cast("int")
+    minutes = F.regexp_extract(text, ISO_INSTANT, 6).try_cast("int")
     offset_minutes = F.when(F.regexp_extract(text, ISO_INSTANT, 3) == "Z", F.lit(0)).otherwise(
-        sign * (hours.cast("int") * 60 + minutes.cast("int"))
+        sign * (hours * 60 + minutes)
     )
     valid_offset = (F.regexp_extract(text, ISO_INSTANT, 3) == "Z") | (
-        (minutes.cast("int") < 60) & (hours.cast("int") * 60 + minutes.cast("int") <= 18 * 60)
+        (minutes < 60) & (hours * 60 + minutes <= 18 * 60)
     )
     instant = local.try_cast("timestamp_ntz") - F.make_dt_interval(
         F.lit(0), F.lit(0), offset_minutes, F.lit(0)
