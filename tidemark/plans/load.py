@@ -132,11 +132,15 @@ def load_table(
     strategy: str | None = None,
     store_state: bool = True,
     load_id: str | None = None,
+    check_keys: bool = True,
 ) -> LoadResult:
     """Load one table's delta into its target and advance its mark.
 
     ``mark`` overrides the stored mark (a backfill slice, a fixed stream mark);
     by default the stored state decides.  The target is created if missing.
+    ``check_keys=False`` skips the key checks when the caller has already
+    proven the keys unique over this delta and the target (a backfill checks
+    its whole range once, then loads it slice by slice).
     """
     run_time = to_datetime(run_time)
     warehouse.create_target(contract)
@@ -181,7 +185,7 @@ def load_table(
         return LoadResult(contract.source_system, contract.table_name, "skipped", w, w,
                           destination_uri=destination)
 
-    keys = contract.primary_keys
+    keys = contract.primary_keys if check_keys else []
     if keys:
         staged_rows = warehouse.spark.read.schema(contract.target_schema).parquet(staging)
         dupes = repeated_keys(staged_rows.select(*keys), keys).agg(

@@ -5,7 +5,7 @@ Layout under the warehouse root::
     <source>/<table>/_contract.json       created target (its declared schema)
     <source>/<table>/load_id=<id>/*.parquet   one folder per published load
     <source>/<table>/_staging/<id>/       a load being checked (ignored by readers)
-    _state/watermark_log/*.parquet        appended state rows
+    _state/watermark_log/*.json           appended state rows (JSON lines)
 
 A load becomes visible by one folder rename, and its state row names its load
 id, so a crash between publishing rows and storing the mark is detected and
@@ -16,6 +16,7 @@ with their declared schema, never by inference.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,14 @@ from pyspark.sql import types as T
 
 from tidemark import fs
 from tidemark.catalog import TableContract
+from tidemark.functions.timestamps import to_datetime
 from tidemark.operators.watermarks import LOG_SCHEMA, STATE_KEY, merged_state, normalise_log
 
 LOAD_ID = "load_id"
 
+# Text form of state timestamps: microseconds kept, no zone.
+STATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 class Warehouse:
     """Targets and load state under one root folder.
@@ -91,9 +96,11 @@ class Warehouse:
 
     def log(self) -> DataFrame:
         """Every state row: the base log, then the rows appended here."""
-        own = self.spark.read.schema(LOG_SCHEMA).parquet(self.state_path) if fs.exists(
-            self.spark, self.state_path
-        ) else self.spark.createDataFrame([], LOG_SCHEMA)
+        if fs.exists(self.spark, self.state_path):
+            own = self.spark.read.schema(LOG_SCHEMA).option("timestampNTZFormat", STATE_TIME_FORMAT).json(
+                self.state_path)
+        else:
+            own = self.spark.createDataFrame([], LOG_SCHEMA)
         return own if self.base_log is None else self.base_log.unionByName(own)
 
     def state(self) -> DataFrame:
@@ -120,26 +127,31 @@ class Warehouse:
         return {r[0] for r in rows}
 
     def append_state(self, rows: DataFrame) -> None:
-        """Append state rows (already in log shape) to this warehouse's log."""
-        rows.select(*[F.col(c) for c in [f.split()[0] for f in LOG_SCHEMA.split(", ")]]).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.state_path)
+        """Append state rows computed by Spark (already in log shape)."""
+        columns = [f.split()[0] for f in LOG_SCHEMA.split(", ")]
+        rows.select(*columns).coalesce(1).write.mode("append").option(
+            "timestampNTZFormat", STATE_TIME_FORMAT).json(self.state_path)
 
     def append_state_values(self, values: list[tuple]) -> None:
-        """Append state rows given as driver-side tuples in log column order."""
-        frame = self.spark.createDataFrame(
-            [
-                (s, t, sc, m, None if hw is None else str(hw), None if r is None else str(r), lid)
-                for s, t, sc, m, hw, r, lid in values
-            ],
-            "source_system string, table_name string, schema_name string, marking_column string, "
-            "highest_watermark string, dw_run_timestamp string, load_id string",
-        )
-        self.append_state(
-            frame.withColumn("highest_watermark", F.col("highest_watermark").cast("timestamp_ntz")).withColumn(
-                "dw_run_timestamp", F.col("dw_run_timestamp").cast("timestamp_ntz")
-            )
-        )
+        """Append state rows given as driver-side tuples in log column order.
+
+        Each append is one small JSON-lines file, written under a hidden name
+        and renamed into place, so readers see all of it or none of it.
+        """
+        columns = [f.split()[0] for f in LOG_SCHEMA.split(", ")]
+        lines = []
+        for value in values:
+            record = {}
+            for name, v in zip(columns, value):
+                if v is not None and name in ("highest_watermark", "dw_run_timestamp"):
+                    v = to_datetime(v).strftime("%Y-%m-%d %H:%M:%S.%f")
+                record[name] = v
+            lines.append(json.dumps(record))
+        name = uuid.uuid4().hex
+        hidden = f"{self.state_path}/_{name}.json"
+        fs.mkdirs(self.spark, self.state_path)
+        fs.write_text(self.spark, hidden, "\n".join(lines) + "\n")
+        fs.rename(self.spark, hidden, f"{self.state_path}/{name}.json")
 
 
 def state_key_filter(source_system: str, table_name: str):
