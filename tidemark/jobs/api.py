@@ -8,6 +8,8 @@ Python in the hot path.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from tidemark.functions.types import does_not_fit
 from tidemark.jobs.common import RUN_TIME, Landing
 from tidemark.jobs.counts import ACCOUNT_RECORDS_SQL, ISO_INSTANT_SQL
 from tidemark.operators.constraints import broken_columns, row_rules
-from tidemark.operators.projection import cast_columns, extract, source_column, source_type
+from tidemark.operators.projection import cast_columns, extract, past_mark, project, source_column, source_type
+from tidemark.plans.load import load_table
 from tidemark.sources.api_pages import RECORD_POSITION, page_records
 
 SOURCE, TABLE = "crm", "account"
@@ -159,3 +162,67 @@ FROM account
 WHERE {ISO_INSTANT_SQL.format(v='r.LastModifiedDate')} >
       (SELECT max(highest_watermark) FROM watermark_log WHERE source_system = 'crm' AND table_name = 'account')
 """
+
+
+def api_accounts_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Load crm.account from landed pages past the stored mark, all or nothing; one outcome row.
+
+    ``violating_rows`` counts records that break a row rule or share a key
+    with another pending record, from one grouping by key (pre-aggregated
+    map-side).  Any violation rejects the whole delta and keeps the mark.
+    """
+    landing = Landing(spark, data_dir)
+    contract = landing.contract(SOURCE, TABLE)
+    records = landing.read(contract)
+    w = landing.stored_mark(SOURCE, TABLE)
+    delta = project(past_mark(records, contract, w), contract)
+    rules = row_rules(delta, contract)
+    broken = reduce(lambda a, b: a | b, [r.broken for r in rules]) if rules else F.lit(False)
+    keys = contract.primary_keys
+    stats = (
+        delta.select(*keys, broken.alias("broken"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("broken").alias("nb"))
+        .agg(F.sum("n").alias("pending"),
+             F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(F.col("nb"))).alias("violating"))
+        .first()
+    )
+    warehouse = landing.warehouse("api_accounts_load")
+    result = load_table(warehouse, contract, records, run_time, mark=w)
+    state = warehouse.stored_state(contract)
+    return spark.createDataFrame(
+        [(SOURCE, TABLE, int(stats["pending"] or 0), int(stats["violating"] or 0), result.records_written,
+          state["highest_watermark"] if state is not None else w)],
+        "source_system string, table_name string, pending bigint, violating_rows bigint, rows_appended bigint, "
+        "highest_watermark timestamp_ntz",
+    )
+
+
+API_ACCOUNTS_LOAD_SQL = f"""
+WITH {ACCOUNT_RECORDS_SQL},
+stored AS (SELECT max(highest_watermark) AS w FROM watermark_log
+           WHERE source_system = 'crm' AND table_name = 'account'),
+pending AS (
+  SELECT r, {ISO_INSTANT_SQL.format(v='r.LastModifiedDate')} AS instant
+  FROM account
+  WHERE {ISO_INSTANT_SQL.format(v='r.LastModifiedDate')} > (SELECT w FROM stored)
+),
+checked AS (
+  SELECT instant,
+         r.Id IS NULL OR r.Name IS NULL OR r.AccountNumber IS NULL OR r.CreatedDate IS NULL
+         OR r.LastModifiedDate IS NULL OR r.IsDeleted IS NULL
+         OR length(rtrim(r.Id)) > 18 OR length(rtrim(r.Name)) > 200 OR length(rtrim(r.AccountNumber)) > 20
+         OR length(rtrim(r.Industry)) > 60 OR length(rtrim(r.Type)) > 40 OR length(rtrim(r.BillingCountry)) > 60
+         OR length(rtrim(r.OwnerId)) > 12 OR length(rtrim(r.CreatedDate)) > 30
+         OR length(rtrim(r.LastModifiedDate)) > 30
+         OR (r.AnnualRevenue IS NOT NULL AND try_cast(r.AnnualRevenue AS DECIMAL(18,2)) IS NULL)
+         OR count(*) OVER (PARTITION BY r.Id, r.LastModifiedDate) > 1 AS bad
+  FROM pending
+)
+SELECT 'crm' AS source_system, 'account' AS table_name, count(*) AS pending,
+       count(*) FILTER (WHERE bad) AS violating_rows,
+       CASE WHEN count(*) FILTER (WHERE bad) = 0 THEN count(*) ELSE 0 END AS rows_appended,
+       CASE WHEN count(*) FILTER (WHERE bad) = 0 AND count(*) > 0
+            THEN greatest(max(instant), (SELECT w FROM stored)) ELSE (SELECT w FROM stored) END AS highest_watermark
+FROM checked
+"""

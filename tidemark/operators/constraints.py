@@ -110,3 +110,20 @@ def violation_counts(df: DataFrame, contract: TableContract) -> DataFrame:
                 "violating_rows")
     )
     return per_row.unionByName(dupes)
+
+
+def violations_by_row(df: DataFrame, contract: TableContract) -> DataFrame:
+    """One row per (row key, rule, column) broken in ``df``.
+
+    Columns: the key columns, ``rule``, ``column_name``.  A repeated key is
+    reported once, with a null column.
+    """
+    keys = contract.primary_keys
+    key_cols = [source_column(df, k).alias(k) for k in keys]
+    per_row = df.select(*key_cols, F.explode(broken_rules(row_rules(df, contract))).alias("v")).select(
+        *keys, "v.rule", "v.column_name")
+    if not keys:
+        return per_row
+    dupes = repeated_keys(df.select(*key_cols), keys).select(
+        *keys, F.lit("duplicate_key").alias("rule"), F.lit(None).cast("string").alias("column_name"))
+    return per_row.unionByName(dupes)

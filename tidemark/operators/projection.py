@@ -81,14 +81,17 @@ def with_run_stamp(df: DataFrame, run_time: str | dt.datetime) -> DataFrame:
 def mark_value(df: DataFrame, contract: TableContract) -> Column:
     """The comparable mark of each row.
 
-    Timestamp marks compare as stored; a mark sent as text (API dates) is read
-    as an ISO 8601 instant with offset and converted to UTC, and text that does
-    not parse is null, so it never passes a mark filter.
+    Timestamp marks compare as stored.  A mark stored as text is read by its
+    declared type: declared text (API dates) as an ISO 8601 instant with
+    offset, converted to UTC; declared timestamp (a CSV column) as a plain
+    timestamp.  Text that does not parse is null, so it never passes a filter.
     """
     column = source_column(df, contract.marking_column)
     data_type = source_type(df, contract.marking_column)
     if isinstance(data_type, T.StringType):
-        return parse_iso_instant(column)
+        if contract.mark.declared.is_text:
+            return parse_iso_instant(column)
+        return column.try_cast("timestamp_ntz")
     if isinstance(data_type, T.TimestampType):
         return column.cast("timestamp_ntz")
     return column

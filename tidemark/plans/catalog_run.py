@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 from tidemark.catalog import Catalog, TableContract
 from tidemark.functions.timestamps import EPOCH, ntz, to_datetime
 from tidemark.operators.projection import mark_value, missing_columns, past_mark
-from tidemark.plans.load import BULK_THRESHOLD, LoadResult, load_table, recover_published_loads, strategy_for
+from tidemark.plans.load import (
+    BULK_THRESHOLD,
+    LoadResult,
+    adopt_target,
+    load_table,
+    recover_published_loads,
+    strategy_for,
+)
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.tables import SourceTables
 
@@ -95,19 +102,11 @@ def sync_missing_state(warehouse: Warehouse, contracts: list[TableContract],
     stamped with this run.  Returns the synced marks.
     """
     stored = {(r.source_system, r.table_name) for r in warehouse.state().select("source_system", "table_name").collect()}
-    synced = {}
-    rows = []
-    for c in contracts:
-        if (c.source_system, c.table_name) in stored:
-            continue
-        target = warehouse.read_target(c)
-        top = target.agg(F.max(mark_value(target, c)).alias("m")).first()["m"]
-        mark = top if top is not None else to_datetime(EPOCH)
-        synced[(c.source_system, c.table_name)] = mark
-        rows.append((c.source_system, c.table_name, c.source_system, c.marking_column, mark, run_time, None))
-    if rows:
-        warehouse.append_state_values(rows)
-    return synced
+    return {
+        (c.source_system, c.table_name): adopt_target(warehouse, c, run_time)
+        for c in contracts
+        if (c.source_system, c.table_name) not in stored
+    }
 
 
 def run_source(
@@ -139,9 +138,10 @@ def run_source(
 
     for c in contracts:
         warehouse.create_target(c)
-        recover_published_loads(warehouse, c)
     if sync_state:
         sync_missing_state(warehouse, contracts, run_time)
+    for c in contracts:
+        recover_published_loads(warehouse, c)
     marks = stored_marks(warehouse, contracts)
     counts = {r.table_name: r.egress_volume for r in pending_counts(sources, contracts, marks).collect()}
 

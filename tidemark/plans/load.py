@@ -10,7 +10,8 @@ Steps, each restartable:
 
 1. **Recover.**  Published loads missing from the state log (a crash after
    the rename, before the state append) are folded into the state first, so
-   their rows are never extracted twice.
+   their rows are never extracted twice.  A table with no state at all adopts
+   its target: the mark is the target's greatest mark, stamped with this run.
 2. **Stage.**  The delta is written once to a staging folder.  While it is
    written, ``observe`` gathers the row count, the greatest mark and a count
    per row rule, so the source is read exactly once and the counts describe
@@ -112,6 +113,25 @@ def recover_published_loads(warehouse: Warehouse, contract: TableContract) -> li
     return missing
 
 
+def adopt_target(warehouse: Warehouse, contract: TableContract, run_time: str | dt.datetime) -> dt.datetime:
+    """Give a table without stored state a mark derived from its target.
+
+    The mark is the greatest mark in the target (the epoch if it is empty),
+    stamped with this run.  Every load already in the target is recorded as
+    covered, so it is not folded into the state a second time.  Returns the
+    adopted mark.
+    """
+    target = warehouse.read_target(contract)
+    top = target.agg(F.max(mark_value(target, contract)).alias("m")).first()["m"]
+    mark = top if top is not None else to_datetime(EPOCH)
+    loads = warehouse.published_loads(contract) or [None]
+    warehouse.append_state_values(
+        [(contract.source_system, contract.table_name, contract.source_system, contract.marking_column,
+          mark, to_datetime(run_time), load_id) for load_id in loads]
+    )
+    return mark
+
+
 def current_mark(warehouse: Warehouse, contract: TableContract) -> dt.datetime:
     state = warehouse.stored_state(contract)
     if state is None or state["highest_watermark"] is None:
@@ -133,6 +153,7 @@ def load_table(
     store_state: bool = True,
     load_id: str | None = None,
     check_keys: bool = True,
+    whole: bool = False,
 ) -> LoadResult:
     """Load one table's delta into its target and advance its mark.
 
@@ -140,14 +161,19 @@ def load_table(
     by default the stored state decides.  The target is created if missing.
     ``check_keys=False`` skips the key checks when the caller has already
     proven the keys unique over this delta and the target (a backfill checks
-    its whole range once, then loads it slice by slice).
+    its whole range once, then loads it slice by slice).  ``whole=True``
+    appends every source row (a snapshot), with no mark filter.  A load whose
+    id is already published is not loaded again (a replayed stream batch).
     """
     run_time = to_datetime(run_time)
     warehouse.create_target(contract)
     destination = warehouse.target_path(contract)
     if mark is None:
-        recover_published_loads(warehouse, contract)
-        w = current_mark(warehouse, contract)
+        if warehouse.stored_state(contract) is None:
+            w = adopt_target(warehouse, contract, run_time)
+        else:
+            recover_published_loads(warehouse, contract)
+            w = current_mark(warehouse, contract)
     else:
         w = to_datetime(mark)
     missing = missing_columns(source, contract)
@@ -156,7 +182,11 @@ def load_table(
                           destination_uri=destination, error_type=MissingColumnsError.__name__,
                           error_message=f"missing declared columns: {', '.join(missing)}")
 
-    delta = past_mark(source, contract, w)
+    load_id = load_id or new_load_id(run_time)
+    if fs.exists(warehouse.spark, warehouse.load_path(contract, load_id)):
+        return LoadResult(contract.source_system, contract.table_name, "skipped", w, w, load_id=load_id,
+                          destination_uri=destination)
+    delta = source if whole else past_mark(source, contract, w)
     rules: list[RowRule] = row_rules(delta, contract)
     observation = Observation(f"load_{uuid.uuid4().hex[:8]}")
     observed = delta.observe(
@@ -167,7 +197,6 @@ def load_table(
     )
     staged = observed.select(*cast_columns(observed, contract), F.lit(run_time.isoformat(sep=" "))
                              .cast("timestamp_ntz").alias(RUN_STAMP))
-    load_id = load_id or new_load_id(run_time)
     staging = warehouse.staging_path(contract, load_id)
     writer = staged.sortWithinPartitions(contract.mark.name).write.mode("errorifexists")
     if strategy == "BULK":
