@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import EPOCH, ntz
 from tidemark.jobs.common import RUN_TIME, Landing
 from tidemark.jobs.extracts import ORDER_LINES_DELTA_SQL, STATUS_HISTORY_DELTA_SQL, ORDERS_DELTA_SQL
-from tidemark.operators.projection import mark_value
+from tidemark.catalog import TableContract
+from tidemark.operators.constraints import violations_by_row
+from tidemark.operators.projection import mark_value, past_mark, project
 from tidemark.plans.backfill import backfill
 from tidemark.plans.catalog_run import pending_counts
 from tidemark.plans.load import BULK_THRESHOLD, LoadResult, load_table, strategy_for
@@ -215,3 +217,38 @@ def audited_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -
     write_audit(spark, folder, [result])
     return read_audit(spark, folder).drop("table_name")
 
+
+
+def load_summary(warehouse: Warehouse, contract: TableContract, run_time) -> DataFrame:
+    """One row after a load: the stored state, the target's rows and the rows this run appended.
+
+    Columns: ``source_system``, ``table_name``, ``highest_watermark``,
+    ``dw_run_timestamp``, ``target_rows``, ``rows_appended`` (target rows
+    stamped with ``run_time``), all counted from storage.
+    """
+    target = warehouse.read_target(contract)
+    counts = target.agg(
+        F.count(F.lit(1)).alias("target_rows"),
+        F.count_if(F.col("dw_run_timestamp") == ntz(run_time)).alias("rows_appended"),
+    ).select(F.lit(contract.source_system).alias("source_system"), F.lit(contract.table_name).alias("table_name"),
+             "*")
+    state = warehouse.state().where(
+        (F.col("source_system") == contract.source_system) & (F.col("table_name") == contract.table_name))
+    return counts.join(state, ["source_system", "table_name"], "left").select(
+        "source_system", "table_name", "highest_watermark", "dw_run_timestamp", "target_rows", "rows_appended")
+
+
+def load_or_report(warehouse: Warehouse, contract: TableContract, source: DataFrame,
+                   run_time) -> tuple[LoadResult, DataFrame]:
+    """Load a table's delta all or nothing; with it, every violation that rejected it.
+
+    The report has one row per (key, rule, column) broken in the delta, in
+    the key's columns plus ``rule`` and ``column_name``; it is empty when the
+    load was accepted.
+    """
+    result = load_table(warehouse, contract, source, run_time)
+    delta = past_mark(source, contract, result.watermark_before)
+    report = violations_by_row(project(delta, contract), contract)
+    if result.status != "failed":
+        report = report.limit(0)
+    return result, report

@@ -116,12 +116,13 @@ def violations_by_row(df: DataFrame, contract: TableContract) -> DataFrame:
     """One row per (row key, rule, column) broken in ``df``.
 
     Columns: the key columns, ``rule``, ``column_name``.  A repeated key is
-    reported once, with a null column.
+    reported once, with a null column; copies of a row breaking a rule are
+    reported once (the shuffle carries only the broken rows).
     """
     keys = contract.primary_keys
     key_cols = [source_column(df, k).alias(k) for k in keys]
     per_row = df.select(*key_cols, F.explode(broken_rules(row_rules(df, contract))).alias("v")).select(
-        *keys, "v.rule", "v.column_name")
+        *keys, "v.rule", "v.column_name").distinct()
     if not keys:
         return per_row
     dupes = repeated_keys(df.select(*key_cols), keys).select(
