@@ -197,7 +197,7 @@ def load_table(
     )
     staged = observed.select(*cast_columns(observed, contract), F.lit(run_time.isoformat(sep=" "))
                              .cast("timestamp_ntz").alias(RUN_STAMP))
-    staging = warehouse.staging_path(contract, load_id)
+    staging = warehouse.staging_path(contract, f"{load_id}.{uuid.uuid4().hex[:8]}")
     writer = staged.sortWithinPartitions(contract.mark.name).write.mode("errorifexists")
     if strategy == "BULK":
         writer = writer.option("maxRecordsPerFile", BULK_ROWS_PER_FILE)

@@ -4,7 +4,7 @@ Layout under the warehouse root::
 
     <source>/<table>/_contract.json       created target (its declared schema)
     <source>/<table>/load_id=<id>/*.parquet   one folder per published load
-    <source>/<table>/_staging/<id>/       a load being checked (ignored by readers)
+    <source>/<table>/_staging/<id>.<n>/   a load attempt being checked (ignored by readers)
     _state/watermark_log/*.json           appended state rows (JSON lines)
 
 A load becomes visible by one folder rename, and its state row names its load
