@@ -7,13 +7,28 @@ publishes a staged load.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import SparkSession
 
+# Per Spark context: the JVM Path class and the file systems opened so far,
+# by scheme and authority.  Each JVM lookup is a round trip, and a commit
+# makes several file calls, so they are made once.
+_handles: dict[int, tuple] = {}
+
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    sc = spark.sparkContext
+    if id(sc) not in _handles:
+        _handles.clear()
+        _handles[id(sc)] = (sc._jvm.org.apache.hadoop.fs.Path, sc._jsc.hadoopConfiguration(), {})
+    path_class, conf, systems = _handles[id(sc)]
+    hpath = path_class(path)
+    parsed = urlparse(path)
+    where = (parsed.scheme, parsed.netloc)
+    if where not in systems:
+        systems[where] = hpath.getFileSystem(conf)
+    return systems[where], hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,7 +59,9 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
     _, dst = _fs(spark, destination)
     if fs.exists(dst):
         raise FileExistsError(destination)
-    fs.mkdirs(dst.getParent())
+    parent = dst.getParent()
+    if not fs.exists(parent):
+        fs.mkdirs(parent)
     if not fs.rename(src, dst):
         raise OSError(f"could not rename {source} to {destination}")
 

@@ -3,13 +3,23 @@
 Slice k covers marks in ``(d + k*width, d + (k+1)*width]``, where d is the
 latest midnight strictly before the earliest mark above the epoch, so the
 slicing is a property of the source and a restarted backfill cuts the same
-slices.  Slices load in time order; each commits its rows and then its mark,
-and a slice without rows writes nothing.  After a stop the job resumes from
-the stored mark: completed slices are never reloaded.
+slices.  Slices commit in time order, each its rows and then its mark; a
+slice without rows writes nothing.  After a stop the job resumes from the
+stored mark: completed slices are never reloaded.
 
-Keys are checked once over the whole remaining range plus the target (one
-aggregate over the key columns), rather than against a growing target for
-every slice.
+The work does not grow with the number of slices:
+
+1. one aggregate over the pending rows gives every slice's row count,
+   greatest mark and broken-rule counts (a few rows per day of data);
+2. keys are checked once over the whole remaining range plus the target;
+3. one write stages every slice at once, range-partitioned by time so each
+   slice is a few files;
+4. each slice then commits by one folder rename and one state row.
+
+A slice with broken rows fails and stops the backfill; earlier slices stay
+committed.  If keys repeat across the range, the slices load one by one with
+per-slice key checks, so the first slice that repeats a key is the one that
+fails.
 """
 
 from __future__ import annotations
@@ -19,13 +29,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.catalog import TableContract
+from tidemark import fs
+from tidemark.catalog import RUN_STAMP, TableContract
 from tidemark.functions.timestamps import EPOCH, ntz, to_datetime
-from tidemark.operators.constraints import repeated_keys
-from tidemark.operators.projection import mark_value, past_mark, source_column
-from tidemark.plans.load import LoadResult, current_mark, load_table, recover_published_loads
+from tidemark.operators.constraints import repeated_keys, row_rules, rule_counts
+from tidemark.operators.projection import cast_columns, mark_value, past_mark, source_column
+from tidemark.plans.load import LoadResult, current_mark, load_table, new_load_id, recover_published_loads
 from tidemark.sinks.warehouse import Warehouse
 
+# Name of the staging partition column that holds each row's slice.
+SLICE = "backfill_slice"
+
 
 def slice_origin(source: DataFrame, contract: TableContract) -> dt.datetime | None:
     """Latest midnight strictly before the earliest mark above the epoch."""
@@ -48,23 +62,75 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
     pending = past_mark(source, contract, w)
     width_us = slice_days * 86_400_000_000
     micros = F.timestamp_diff("MICROSECOND", ntz(origin), mark_value(pending, contract))
-    slices = [
-        r["k"]
-        for r in pending.select(((micros - 1) / width_us).cast("long").alias("k")).distinct().orderBy("k").collect()
-    ]
+    slice_of = ((micros - 1) / width_us).cast("long")
+
     keys = contract.primary_keys
-    keys_unique = True
     if keys:
         remaining = pending.select(*[source_column(pending, k).alias(k) for k in keys])
         present = warehouse.read_target(contract).select(*keys)
-        keys_unique = repeated_keys(remaining.unionByName(present), keys).limit(1).count() == 0
+        if repeated_keys(remaining.unionByName(present), keys).limit(1).count():
+            return _slice_by_slice(warehouse, contract, source, pending, slice_of, origin, w, run_time, slice_days)
+
+    rules = row_rules(pending, contract)
+    stats = (
+        pending.groupBy(slice_of.alias(SLICE))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(mark_value(pending, contract)).alias("max_mark"),
+             *rule_counts(pending, rules))
+        .orderBy(SLICE)
+        .collect()
+    )
+    load_key = new_load_id(run_time)
+    staging = warehouse.staging_path(contract, f"{load_key}.slices")
+    staged = pending.select(*cast_columns(pending, contract), ntz(run_time).alias(RUN_STAMP), slice_of.alias(SLICE))
+    # Range-partitioned by (slice, mark): each write task holds a contiguous
+    # stretch of time, so a slice is a few files, however many slices there are.
+    (
+        staged.repartitionByRange(SLICE, contract.mark.name)
+        .sortWithinPartitions(SLICE, contract.mark.name)
+        .write.partitionBy(SLICE)
+        .mode("errorifexists")
+        .parquet(staging)
+    )
+
+    results = []
+    destination = warehouse.target_path(contract)
+    for row in stats:
+        k = row[SLICE]
+        violations = {f"{r.rule}:{r.column_name}": int(row[f"{r.rule}:{r.column_name}"] or 0) for r in rules}
+        violations = {name: n for name, n in violations.items() if n}
+        if violations:
+            results.append(LoadResult(contract.source_system, contract.table_name, "failed", w, w,
+                                      records_received=int(row["rows"]), destination_uri=destination,
+                                      error_type="ConstraintViolation",
+                                      error_message="; ".join(f"{n}={v}" for n, v in sorted(violations.items())),
+                                      violations=violations))
+            break
+        load_id = f"{load_key}-{k:06d}"
+        fs.rename(warehouse.spark, f"{staging}/{SLICE}={k}", warehouse.load_path(contract, load_id))
+        new_mark = max(w, row["max_mark"])
+        warehouse.append_state_values(
+            [(contract.source_system, contract.table_name, contract.source_system, contract.marking_column,
+              new_mark, run_time, load_id)]
+        )
+        results.append(LoadResult(contract.source_system, contract.table_name, "loaded", w, new_mark,
+                                  records_received=int(row["rows"]), records_written=int(row["rows"]),
+                                  load_id=load_id, destination_uri=destination))
+        w = new_mark
+    fs.delete_own(warehouse.spark, staging)
+    return results
+
 
+def _slice_by_slice(warehouse: Warehouse, contract: TableContract, source: DataFrame, pending: DataFrame,
+                    slice_of, origin: dt.datetime, w: dt.datetime, run_time: dt.datetime,
+                    slice_days: int) -> list[LoadResult]:
+    """Load each slice as its own checked load, in time order, until one fails."""
+    slices = [r[SLICE] for r in pending.select(slice_of.alias(SLICE)).distinct().orderBy(SLICE).collect()]
     results = []
     for k in slices:
         end = origin + dt.timedelta(days=slice_days * (k + 1))
         start = max(w, origin + dt.timedelta(days=slice_days * k))
         part = source.where(mark_value(source, contract) <= ntz(end))
-        result = load_table(warehouse, contract, part, run_time, mark=start, check_keys=not keys_unique)
+        result = load_table(warehouse, contract, part, run_time, mark=start)
         results.append(result)
         if result.status == "failed":
             break
