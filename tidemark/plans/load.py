@@ -11,7 +11,8 @@ Steps, each restartable:
 1. **Recover.**  Published loads missing from the state log (a crash after
    the rename, before the state append) are folded into the state first, so
    their rows are never extracted twice.  A table with no state at all adopts
-   its target: the mark is the target's greatest mark, stamped with this run.
+   a populated target: the mark is the target's greatest mark, stamped with
+   this run.
 2. **Stage.**  The delta is written once to a staging folder.  While it is
    written, ``observe`` gathers the row count, the greatest mark and a count
    per row rule, so the source is read exactly once and the counts describe
@@ -170,7 +171,10 @@ def load_table(
     destination = warehouse.target_path(contract)
     if mark is None:
         if warehouse.stored_state(contract) is None:
-            w = adopt_target(warehouse, contract, run_time)
+            # A table new to the state: adopt a populated target; an empty one
+            # starts at the epoch and stores nothing until a load succeeds.
+            w = adopt_target(warehouse, contract, run_time) if warehouse.published_loads(contract) \
+                else to_datetime(EPOCH)
         else:
             recover_published_loads(warehouse, contract)
             w = current_mark(warehouse, contract)

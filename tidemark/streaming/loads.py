@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import TableContract
+from tidemark.functions.timestamps import EPOCH, to_datetime
 from tidemark.plans.load import adopt_target, current_mark, load_table, recover_published_loads
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.streaming.runs import StreamRun, start_run
@@ -31,7 +32,9 @@ def run_start_mark(warehouse: Warehouse, contract: TableContract, run_time) -> d
     """The mark a new run starts from: stored state, else the target's, else the epoch."""
     warehouse.create_target(contract)
     if warehouse.stored_state(contract) is None:
-        return adopt_target(warehouse, contract, run_time)
+        if warehouse.published_loads(contract):
+            return adopt_target(warehouse, contract, run_time)
+        return to_datetime(EPOCH)
     recover_published_loads(warehouse, contract)
     return current_mark(warehouse, contract)
 
