@@ -35,3 +35,21 @@ def test_audited_load_counts(spark):
     assert row.metrics.records_received == want == row.metrics.records_written
     assert row.metrics.records_rejected == 0
     assert row.destination_uri.endswith("ops/order_status_history")
+
+
+def test_key_already_in_target_rejects_the_delta(spark):
+    from tidemark.functions.timestamps import EPOCH
+    from tidemark.jobs.common import Landing
+    from tidemark.plans.load import load_table
+
+    landing = Landing(spark, data_dir("0.001"))
+    contract = landing.contract("ops", "order_lines")
+    warehouse = landing.warehouse("clash-test", with_state=False)
+    source = landing.read(contract)
+    first = load_table(warehouse, contract, source, "2024-07-02 02:00:00")
+    assert first.status == "loaded" and first.records_written > 0
+    again = load_table(warehouse, contract, source, "2024-07-03 02:00:00", mark=EPOCH)
+    assert again.status == "failed"
+    assert again.violations == {"duplicate_key:": first.records_written}
+    assert warehouse.read_target(contract).count() == first.records_written
+    assert warehouse.stored_state(contract)["highest_watermark"] == first.watermark_after

@@ -11,6 +11,7 @@ from tidemark.functions.timestamps import ntz
 from tidemark.jobs.common import RUN_TIME, Landing
 from tidemark.jobs.counts import _source_rows
 from tidemark.operators.projection import past_mark
+from tidemark.operators.watermarks import STATE_KEY
 from tidemark.plans.catalog_run import TableOutcome, outcomes_frame, run_source
 from tidemark.plans.load import BULK_THRESHOLD, LoadResult
 from tidemark.sinks.audit import read_audit, write_audit
@@ -67,16 +68,18 @@ def load_reconciliation(spark: SparkSession, data_dir: str, run_time: str = RUN_
         c = landing.contract(o.source_system, o.table_name)
         if not landing.sources.exists(c):
             continue
-        source_rows = _source_rows(landing, c).select(F.col("row_count").alias("source_rows"))
+        key = [F.lit(c.source_system).alias("source_system"), F.lit(c.table_name).alias("table_name")]
+        source_rows = _source_rows(landing, c).select(*key, F.col("row_count").alias("source_rows"))
         target = warehouse.read_target(c)
         targets = target.agg(F.count(F.lit(1)).alias("target_rows"),
-                             F.count_if(F.col("dw_run_timestamp") == ntz(run_time)).alias("rows_written"))
+                             F.count_if(F.col("dw_run_timestamp") == ntz(run_time)).alias("rows_written")
+                             ).select(*key, "*")
         after = o.watermark_after if o.watermark_after is not None else o.watermark_before
-        left = past_mark(landing.read(c), c, after).agg(F.count(F.lit(1)).alias("pending_after"))
+        left = past_mark(landing.read(c), c, after).agg(F.count(F.lit(1)).alias("pending_after")).select(*key, "*")
+        # Each side is one global-aggregate row per table, joined on the table's key.
         frames.append(
-            source_rows.join(targets).join(left).select(
-                F.lit(c.source_system).alias("source_system"),
-                F.lit(c.table_name).alias("table_name"),
+            source_rows.join(targets, STATE_KEY).join(left, STATE_KEY).select(
+                *STATE_KEY,
                 "source_rows",
                 F.lit(by_key[(c.source_system, c.table_name)].pending).cast("bigint").alias("pending_before"),
                 "rows_written",

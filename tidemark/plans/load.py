@@ -18,9 +18,9 @@ Steps, each restartable:
    per row rule, so the source is read exactly once and the counts describe
    the rows actually written.
 3. **Check keys.**  Repeated keys are found on the staged copy, reading only
-   the key columns.  Keys already in the target are checked by a semi join,
-   skipped when the mark is part of the key (every new mark then exceeds every
-   stored one).
+   the key columns.  Keys already in the target are checked by a semi join
+   over the delta's key range (see :func:`keys_in_target`), skipped when the
+   mark is part of the key (every new mark then exceeds every stored one).
 4. **Publish.**  One folder rename makes the load visible; then the state
    row, tagged with the load id, is appended.
 
@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 
 from tidemark import fs
 from tidemark.catalog import RUN_STAMP, TableContract
-from tidemark.functions.timestamps import EPOCH, to_datetime
+from tidemark.functions.timestamps import EPOCH, ntz, to_datetime
+from tidemark.functions.types import cast_to
 from tidemark.operators.constraints import RowRule, repeated_keys, row_rules
 from tidemark.operators.projection import (
     MissingColumnsError,
@@ -46,6 +47,7 @@ from tidemark.operators.projection import (
     mark_value,
     missing_columns,
     past_mark,
+    source_column,
 )
 from tidemark.sinks.warehouse import LOAD_ID, Warehouse
 
@@ -55,6 +57,9 @@ BULK_THRESHOLD = 200_000
 # Rows per output file when a BULK load writes with every partition.
 BULK_ROWS_PER_FILE = 2_000_000
 
+# Largest delta whose keys are broadcast when checked against the target.
+BROADCAST_KEY_ROWS = 2_000_000
+
 
 def strategy_for(pending: int, threshold: int = BULK_THRESHOLD) -> str:
     if pending == 0:
@@ -140,6 +145,30 @@ def current_mark(warehouse: Warehouse, contract: TableContract) -> dt.datetime:
     return state["highest_watermark"]
 
 
+def _literal(value):
+    return ntz(value) if isinstance(value, dt.datetime) else F.lit(value)
+
+
+def keys_in_target(warehouse: Warehouse, contract: TableContract, staged_keys: DataFrame, staged_rows: int,
+                   low=None, high=None) -> int:
+    """Target rows whose key the staged delta carries again.
+
+    Only the target's key columns are read, and only inside the delta's range
+    of the first key column, so the Parquet reader can skip files and row
+    groups outside it.  When the delta has at most ``BROADCAST_KEY_ROWS``
+    rows (a count taken while staging, so the bound is proven), its keys are
+    broadcast and the target is never shuffled; otherwise both sides shuffle
+    on the key.
+    """
+    keys = contract.primary_keys
+    existing = warehouse.read_target(contract).select(*keys)
+    if low is not None and high is not None:
+        existing = existing.where(F.col(keys[0]).between(_literal(low), _literal(high)))
+    if staged_rows <= BROADCAST_KEY_ROWS:
+        return existing.join(F.broadcast(staged_keys), keys, "left_semi").count()
+    return staged_keys.join(existing, keys, "left_semi").count()
+
+
 def _violation_summary(violations: dict[str, int]) -> str:
     return "; ".join(f"{k}={v}" for k, v in sorted(violations.items()))
 
@@ -193,10 +222,16 @@ def load_table(
     delta = source if whole else past_mark(source, contract, w)
     rules: list[RowRule] = row_rules(delta, contract)
     observation = Observation(f"load_{uuid.uuid4().hex[:8]}")
+    key_range = []
+    if contract.primary_keys:
+        first_key = contract.column(contract.primary_keys[0])
+        cast_key = cast_to(source_column(delta, first_key.name), first_key.declared)
+        key_range = [F.min(cast_key).alias("key_low"), F.max(cast_key).alias("key_high")]
     observed = delta.observe(
         observation,
         F.count(F.lit(1)).alias("rows"),
         F.max(mark_value(delta, contract)).alias("max_mark"),
+        *key_range,
         *[F.count_if(r.broken).alias(f"{r.rule}:{r.column_name}") for r in rules],
     )
     staged = observed.select(*cast_columns(observed, contract), F.lit(run_time.isoformat(sep=" "))
@@ -226,8 +261,8 @@ def load_table(
         if dupes:
             violations["duplicate_key:"] = int(dupes)
         if not contract.mark_in_key and warehouse.published_loads(contract):
-            existing = warehouse.read_target(contract).select(*keys)
-            clashes = staged_rows.select(*keys).join(existing, keys, "left_semi").count()
+            clashes = keys_in_target(warehouse, contract, staged_rows.select(*keys), received,
+                                     metrics.get("key_low"), metrics.get("key_high"))
             if clashes:
                 violations["duplicate_key:"] = violations.get("duplicate_key:", 0) + int(clashes)
 
