@@ -156,12 +156,14 @@ def ordered_extract(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME
     """The ops.order_status_history delta in ascending mark order.
 
     A global sort is a range-partitioning shuffle; it is requested only here,
-    where the order is the feature.  Loads never sort globally.
+    where the order is the feature.  Loads never sort globally.  Ties on the
+    mark are broken by the key, so one mark value shared by many rows is
+    still split across sort partitions instead of landing in one.
     """
     landing = Landing(spark, data_dir)
     contract = landing.contract("ops", "order_status_history")
     delta = extract(landing.read(contract), contract, landing.stored_mark("ops", "order_status_history"), run_time)
-    return delta.orderBy(contract.marking_column)
+    return delta.orderBy(contract.marking_column, *contract.primary_keys)
 
 
 STATUS_HISTORY_DELTA_SQL = f"""

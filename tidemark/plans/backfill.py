@@ -82,10 +82,11 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
     load_key = new_load_id(run_time)
     staging = warehouse.staging_path(contract, f"{load_key}.slices")
     staged = pending.select(*cast_columns(pending, contract), ntz(run_time).alias(RUN_STAMP), slice_of.alias(SLICE))
-    # Range-partitioned by (slice, mark): each write task holds a contiguous
-    # stretch of time, so a slice is a few files, however many slices there are.
+    # Range-partitioned by (slice, mark, key): each write task holds a
+    # contiguous stretch of time, so a slice is a few files however many
+    # slices there are, and the key splits a mark value shared by many rows.
     (
-        staged.repartitionByRange(SLICE, contract.mark.name)
+        staged.repartitionByRange(SLICE, contract.mark.name, *keys)
         .sortWithinPartitions(SLICE, contract.mark.name)
         .write.partitionBy(SLICE)
         .mode("errorifexists")

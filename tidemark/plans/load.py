@@ -151,7 +151,7 @@ def _literal(value):
 
 def keys_in_target(warehouse: Warehouse, contract: TableContract, staged_keys: DataFrame, staged_rows: int,
                    low=None, high=None) -> int:
-    """Target rows whose key the staged delta carries again.
+    """How many of the staged delta's keys the target already holds (0: none).
 
     Only the target's key columns are read, and only inside the delta's range
     of the first key column, so the Parquet reader can skip files and row
@@ -166,7 +166,8 @@ def keys_in_target(warehouse: Warehouse, contract: TableContract, staged_keys: D
         existing = existing.where(F.col(keys[0]).between(_literal(low), _literal(high)))
     if staged_rows <= BROADCAST_KEY_ROWS:
         return existing.join(F.broadcast(staged_keys), keys, "left_semi").count()
-    return staged_keys.join(existing, keys, "left_semi").count()
+    # Distinct keys first: the partial aggregate collapses a hot key before the shuffle.
+    return staged_keys.distinct().join(existing, keys, "left_semi").count()
 
 
 def _violation_summary(violations: dict[str, int]) -> str:
