@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog, TableContract
 from tidemark.functions.timestamps import EPOCH, ntz, to_datetime
-from tidemark.operators.projection import mark_value, missing_columns, past_mark
+from tidemark.operators.projection import missing_columns, past_mark
 from tidemark.plans.load import (
     BULK_THRESHOLD,
     LoadResult,
