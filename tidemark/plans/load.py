@@ -127,10 +127,13 @@ def adopt_target(warehouse: Warehouse, contract: TableContract, run_time: str |
     covered, so it is not folded into the state a second time.  Returns the
     adopted mark.
     """
-    target = warehouse.read_target(contract)
-    top = target.agg(F.max(mark_value(target, contract)).alias("m")).first()["m"]
+    published = warehouse.published_loads(contract)
+    top = None
+    if published:
+        target = warehouse.read_target(contract)
+        top = target.agg(F.max(mark_value(target, contract)).alias("m")).first()["m"]
     mark = top if top is not None else to_datetime(EPOCH)
-    loads = warehouse.published_loads(contract) or [None]
+    loads = published or [None]
     warehouse.append_state_values(
         [(contract.source_system, contract.table_name, contract.source_system, contract.marking_column,
           mark, to_datetime(run_time), load_id) for load_id in loads]
