@@ -11,30 +11,32 @@ The work does not grow with the number of slices:
 
 1. one aggregate over the pending rows gives every slice's row count,
    greatest mark and broken-rule counts (a few rows per day of data);
-2. keys are checked once over the whole remaining range plus the target;
+2. keys are checked once over the whole remaining range plus the target,
+   and only if some key repeats is the first failing slice located;
 3. one write stages every slice at once, range-partitioned by time so each
    slice is a few files;
 4. each slice then commits by one folder rename and one state row.
 
 A slice with broken rows fails and stops the backfill; earlier slices stay
-committed.  If keys repeat across the range, the slices load one by one with
-per-slice key checks, so the first slice that repeats a key is the one that
-fails.
+committed.  If keys repeat, the slice that fails is the first one whose load
+would repeat a key (see :func:`first_repeat`), as if the slices had been
+loaded one by one with a key check each.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import fs
 from tidemark.catalog import RUN_STAMP, TableContract
 from tidemark.functions.timestamps import EPOCH, ntz, to_datetime
+from tidemark.functions.types import cast_to
 from tidemark.operators.constraints import repeated_keys, row_rules, rule_counts
 from tidemark.operators.projection import cast_columns, mark_value, past_mark, source_column
-from tidemark.plans.load import LoadResult, current_mark, load_table, new_load_id, recover_published_loads
+from tidemark.plans.load import LoadResult, current_mark, new_load_id, recover_published_loads
 from tidemark.sinks.warehouse import Warehouse
 
 # Name of the staging partition column that holds each row's slice.
@@ -65,11 +67,7 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
     slice_of = ((micros - 1) / width_us).cast("long")
 
     keys = contract.primary_keys
-    if keys:
-        remaining = pending.select(*[source_column(pending, k).alias(k) for k in keys])
-        present = warehouse.read_target(contract).select(*keys)
-        if repeated_keys(remaining.unionByName(present), keys).limit(1).count():
-            return _slice_by_slice(warehouse, contract, source, pending, slice_of, origin, w, run_time, slice_days)
+    repeat = first_repeat(warehouse, contract, pending, slice_of) if keys else None
 
     rules = row_rules(pending, contract)
     stats = (
@@ -99,6 +97,8 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
         k = row[SLICE]
         violations = {f"{r.rule}:{r.column_name}": int(row[f"{r.rule}:{r.column_name}"] or 0) for r in rules}
         violations = {name: n for name, n in violations.items() if n}
+        if repeat is not None and k >= repeat[0]:
+            violations["duplicate_key:"] = repeat[1]
         if violations:
             results.append(LoadResult(contract.source_system, contract.table_name, "failed", w, w,
                                       records_received=int(row["rows"]), destination_uri=destination,
@@ -121,19 +121,34 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
     return results
 
 
-def _slice_by_slice(warehouse: Warehouse, contract: TableContract, source: DataFrame, pending: DataFrame,
-                    slice_of, origin: dt.datetime, w: dt.datetime, run_time: dt.datetime,
-                    slice_days: int) -> list[LoadResult]:
-    """Load each slice as its own checked load, in time order, until one fails."""
-    slices = [r[SLICE] for r in pending.select(slice_of.alias(SLICE)).distinct().orderBy(SLICE).collect()]
-    results = []
-    for k in slices:
-        end = origin + dt.timedelta(days=slice_days * (k + 1))
-        start = max(w, origin + dt.timedelta(days=slice_days * k))
-        part = source.where(mark_value(source, contract) <= ntz(end))
-        result = load_table(warehouse, contract, part, run_time, mark=start)
-        results.append(result)
-        if result.status == "failed":
-            break
-        w = result.watermark_after
-    return results
+def first_repeat(warehouse: Warehouse, contract: TableContract, pending: DataFrame, slice_of) -> tuple[int, int] | None:
+    """The first slice whose load would repeat a key, and how many keys repeat there.
+
+    Loading slice by slice, a key fails in the slice where its running count
+    (target rows first, then slices in order) reaches two.  A cheap check
+    for any repeated key runs first; only then are rows counted per key and
+    slice (partial aggregation collapses a hot key to one row per slice) and
+    a running sum per key finds each key's failing slice.  None when no key
+    repeats.
+    """
+    keys = contract.primary_keys
+    remaining = pending.select(
+        *[cast_to(source_column(pending, k), contract.column(k).declared).alias(k) for k in keys],
+        slice_of.alias(SLICE))
+    present = warehouse.read_target(contract).select(*keys, F.lit(-1).cast("long").alias(SLICE))
+    rows = remaining.unionByName(present)
+    if not repeated_keys(rows.select(*keys), keys).limit(1).count():
+        return None
+    per_slice = rows.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    failing = (
+        per_slice.select(*keys, SLICE, F.sum("n").over(in_order).alias("seen"))
+        .where(F.col("seen") >= 2)
+        .groupBy(*keys)
+        .agg(F.min(SLICE).alias("fails_at"))
+        .groupBy("fails_at")
+        .agg(F.count(F.lit(1)).alias("keys"))
+        .orderBy("fails_at")
+        .first()
+    )
+    return int(failing["fails_at"]), int(failing["keys"])
