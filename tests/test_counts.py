@@ -34,3 +34,25 @@ def test_estimates_within_ten_percent(spark):
 def test_primary_key_check_known_sizes(spark):
     df = counts.primary_key_check(spark, data_dir("0.001"))
     assert df.agg({"occurrences": "min"}).first()[0] >= 2
+
+
+def test_loaded_by_matches_first_covering_run(spark):
+    import datetime as dt
+
+    from tidemark.jobs.counts import loaded_by
+
+    d = dt.datetime
+    # Made-up run log: the third run's mark is lower than the second's, so it loads nothing.
+    runs = [(d(2024, 1, 1, 2), d(2023, 12, 31)), (d(2024, 1, 5, 2), d(2024, 1, 4, 12)),
+            (d(2024, 1, 6, 2), d(2024, 1, 3)), (d(2024, 2, 1, 2), d(2024, 1, 31, 23, 59))]
+    created = [d(2023, 6, 1), d(2023, 12, 31), d(2024, 1, 1), d(2024, 1, 4, 12), d(2024, 1, 4, 13),
+               d(2024, 1, 20), d(2024, 1, 31, 23, 59), d(2024, 2, 2)]
+    rows = spark.createDataFrame([(i, c.isoformat(sep=" ")) for i, c in enumerate(created)], "id int, c string") \
+        .selectExpr("id", "CAST(c AS TIMESTAMP_NTZ) AS created_at")
+    got = {r.id: r.loaded_run for r in loaded_by(spark, rows, "created_at", runs).collect()}
+    want = {}
+    for i, c in enumerate(created):
+        covering = [stamp for stamp, mark in runs if mark >= c]
+        if covering:
+            want[i] = min(covering)
+    assert got == want

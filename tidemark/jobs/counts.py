@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.catalog import TableContract
@@ -224,23 +224,61 @@ def extraction_slices(spark: SparkSession, data_dir: str, slice_days: int = 1) -
     )
 
 
-def _loaded_by(created: Column, runs: list[tuple[dt.datetime, dt.datetime]]) -> Column:
-    """Run stamp of the first run (by stamp) whose mark covers ``created``.
+# Largest number of (run interval, day) rows broadcast to the rows they classify.
+BROADCAST_INTERVAL_DAYS = 1_000_000
 
-    ``runs`` are (stamp, mark) in stamp order.  Each run loads the marks above
-    every earlier run's mark up to its own, so the runs become disjoint
-    intervals and the lookup is one CASE over the run log, no join.
+
+def run_intervals(runs: list[tuple[dt.datetime, dt.datetime]]) -> list[tuple[dt.datetime | None, dt.datetime,
+                                                                              dt.datetime]]:
+    """Disjoint mark intervals ``(low, high]`` and the run that loaded each.
+
+    ``runs`` are (stamp, mark) in stamp order.  A run loads the marks above
+    every earlier run's mark up to its own; a run whose mark reaches no
+    further loads nothing.  The first interval has no lower bound (None).
     """
-    expr = None
+    intervals = []
     reached = None
     for stamp, mark in runs:
         if reached is not None and mark <= reached:
             continue
-        lower = created > ntz(reached) if reached is not None else F.lit(True)
-        cond = lower & (created <= ntz(mark))
-        expr = F.when(cond, ntz(stamp)) if expr is None else expr.when(cond, ntz(stamp))
+        intervals.append((reached, mark, stamp))
         reached = mark
-    return expr if expr is not None else F.lit(None).cast("timestamp_ntz")
+    return intervals
+
+
+def loaded_by(spark: SparkSession, rows: DataFrame, created: str,
+              runs: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+    """``rows`` with ``loaded_run``: the stamp of the first run whose mark covers ``created``.
+
+    Rows at or below the first run's mark belong to it.  Later intervals are
+    cut into the days they span, and rows join them on their day (an equi
+    join) and then on the interval bounds.  The interval-day table grows with
+    the days the runs cover, not with the data; it is broadcast when its size,
+    known before the join, is within ``BROADCAST_INTERVAL_DAYS``.  Rows no run
+    covers are dropped.
+    """
+    intervals = run_intervals(runs)
+    if not intervals:
+        return rows.withColumn("loaded_run", F.lit(None).cast("timestamp_ntz")).limit(0)
+    _, first_mark, first_stamp = intervals[0]
+    early = rows.where(F.col(created) <= ntz(first_mark)).withColumn("loaded_run", ntz(first_stamp))
+    later = intervals[1:]
+    if not later:
+        return early
+    table = spark.createDataFrame(
+        [(low.isoformat(sep=" "), high.isoformat(sep=" "), stamp.isoformat(sep=" ")) for low, high, stamp in later],
+        "low string, high string, run string",
+    ).select(*[F.col(c).cast("timestamp_ntz").alias(c) for c in ("low", "high", "run")])
+    days = table.select("*", F.explode(F.sequence(F.to_date("low"), F.to_date("high"))).alias("day"))
+    size = sum((high.date() - low.date()).days + 1 for low, high, _ in later)
+    days = F.broadcast(days) if size <= BROADCAST_INTERVAL_DAYS else days
+    joined = (
+        rows.where(F.col(created) > ntz(first_mark))
+        .join(days, (F.to_date(F.col(created)) == days["day"]) & (F.col(created) > days["low"])
+              & (F.col(created) <= days["high"]))
+        .select(*rows.columns, F.col("run").alias("loaded_run"))
+    )
+    return early.unionByName(joined)
 
 
 def uncaptured_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,14 +302,13 @@ def uncaptured_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     contract = landing.contract("ops", "orders")
     orders = landing.read(contract)
-    created = source_column(orders, "created_at")
-    loaded = orders.select(
+    rows = orders.select(
         source_column(orders, "order_id").alias("order_id"),
-        created.alias("created_at"),
+        source_column(orders, "created_at").alias("created_at"),
         source_column(orders, "updated_at").alias("updated_at"),
-        _loaded_by(created, runs).alias("loaded_run"),
     )
-    return loaded.where(F.col("loaded_run").isNotNull() & (F.col("updated_at") > F.col("loaded_run")))
+    loaded = loaded_by(spark, rows, "created_at", runs)
+    return loaded.where(F.col("updated_at") > F.col("loaded_run"))
 
 
 UNCAPTURED_UPDATES_SQL = """
