@@ -77,9 +77,16 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
         .orderBy(SLICE)
         .collect()
     )
+    # Slices from the first failing one on can never commit, so they are not staged.
+    bad = [row[SLICE] for row in stats if any(row[f"{r.rule}:{r.column_name}"] for r in rules)]
+    if repeat is not None:
+        bad.append(repeat[0])
+    stop = min(bad) if bad else None
     load_key = new_load_id(run_time)
     staging = warehouse.staging_path(contract, f"{load_key}.slices")
-    staged = pending.select(*cast_columns(pending, contract), ntz(run_time).alias(RUN_STAMP), slice_of.alias(SLICE))
+    committable = pending if stop is None else pending.where(slice_of < F.lit(stop))
+    staged = committable.select(*cast_columns(committable, contract), ntz(run_time).alias(RUN_STAMP),
+                                slice_of.alias(SLICE))
     # Range-partitioned by (slice, mark, key): each write task holds a
     # contiguous stretch of time, so a slice is a few files however many
     # slices there are, and the key splits a mark value shared by many rows.
