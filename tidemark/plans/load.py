@@ -203,14 +203,16 @@ def load_table(
     warehouse.create_target(contract)
     destination = warehouse.target_path(contract)
     if mark is None:
-        if warehouse.stored_state(contract) is None:
+        state = warehouse.stored_state(contract)
+        if state is None:
             # A table new to the state: adopt a populated target; an empty one
             # starts at the epoch and stores nothing until a load succeeds.
             w = adopt_target(warehouse, contract, run_time) if warehouse.published_loads(contract) \
                 else to_datetime(EPOCH)
-        else:
-            recover_published_loads(warehouse, contract)
+        elif recover_published_loads(warehouse, contract):
             w = current_mark(warehouse, contract)
+        else:
+            w = state["highest_watermark"] or to_datetime(EPOCH)
     else:
         w = to_datetime(mark)
     missing = missing_columns(source, contract)
