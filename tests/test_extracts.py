@@ -39,3 +39,25 @@ def test_extract_schema(spark):
     assert dict(df.dtypes)["customer_id"] == "int"
     assert dict(df.dtypes)["dw_run_timestamp"] == "timestamp_ntz"
     assert "legacy_channel_code" not in df.columns
+
+
+def test_mark_date_partitions_are_pruned(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import rows_of
+    from tidemark.jobs.common import Landing
+    from tidemark.operators.projection import past_mark
+    from tidemark.session import new_workspace
+
+    landing = Landing(spark, data_dir("0.01"))
+    contract = landing.contract("ops", "order_lines")
+    source = landing.read(contract)
+    folder = f"{new_workspace(spark, 'dated-source')}/ops_order_lines.parquet"
+    source.withColumn("created_date", F.to_date("created_at")).write.partitionBy("created_date").parquet(folder)
+    dated = spark.read.parquet(folder)
+    w = landing.stored_mark("ops", "order_lines")
+    pruned = past_mark(dated, contract.with_mark_date("created_date"), w)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_date" in plan and "created_date" in plan.split("PartitionFilters")[1]
+    plain = past_mark(source, contract, w)
+    assert rows_of(pruned.drop("created_date").collect()) == rows_of(plain.collect())

@@ -9,7 +9,7 @@ driver reads whole.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -56,10 +56,20 @@ class DeclaredColumn:
 
 @dataclass(frozen=True)
 class TableContract:
+    """A table's declared columns and marking column.
+
+    ``mark_date_column`` optionally names a source column holding the
+    calendar date of the mark, such as the date partition column of a large
+    source (``<root>/S_T.parquet/created_date=2024-05-01/...``).  Mark filters
+    then also filter on it, so whole partitions are skipped before any file
+    is opened.
+    """
+
     source_system: str
     table_name: str
     columns: tuple[DeclaredColumn, ...]
     marking_column: str
+    mark_date_column: str | None = None
 
     @property
     def qualified_name(self) -> str:
@@ -88,6 +98,10 @@ class TableContract:
     def mark_in_key(self) -> bool:
         return self.mark.name in self.primary_keys
 
+    def with_mark_date(self, column: str) -> TableContract:
+        """This contract with its sources partitioned by the mark's date in ``column``."""
+        return replace(self, mark_date_column=column)
+
     @property
     def target_schema(self) -> T.StructType:
         """Declared columns with declared types, then the run stamp."""

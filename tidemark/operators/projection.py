@@ -97,8 +97,17 @@ def mark_value(df: DataFrame, contract: TableContract) -> Column:
 
 
 def past_mark(df: DataFrame, contract: TableContract, mark: str | dt.datetime) -> DataFrame:
-    """Rows whose mark is strictly above ``mark``; null marks never pass."""
-    return df.where(mark_value(df, contract) > ntz(mark))
+    """Rows whose mark is strictly above ``mark``; null marks never pass.
+
+    When the contract names a mark-date column the source has, rows dated
+    before the mark's day are also filtered out on that column, which prunes
+    date partitions (the mark filter alone decides which rows pass).
+    """
+    rows = df.where(mark_value(df, contract) > ntz(mark))
+    date_column = contract.mark_date_column
+    if date_column and date_column.lower() in live_names(df):
+        rows = rows.where(source_column(df, date_column) >= ntz(mark).cast("date"))
+    return rows
 
 
 def extract(df: DataFrame, contract: TableContract, mark: str | dt.datetime | None,
