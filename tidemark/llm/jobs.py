@@ -7,8 +7,9 @@ returns its whole result.  Tokenizer files are taken from ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import packing, token_counts
+from tidemark.llm import decontamination, language, near_duplicates, packing, token_counts
 from tidemark.llm.encoding import tokenizer_path
 
 
@@ -27,3 +28,23 @@ def context_limit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     histogram = token_counts.length_histogram(
         read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return token_counts.limit_totals(histogram)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to 75 percent or more."""
+    return near_duplicates.near_duplicates(spark, read_table(spark, data_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from two thirds of the labelled ones.
+
+    ``held_out`` marks the third that nothing was learned from.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    return language.predict(docs, language.train(docs.where("not held_out")), keep=["doc_id", "held_out"])
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the benchmark items that documents contain."""
+    return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
