@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language, near_duplicates, packing, token_counts
+from tidemark.llm import (
+    decontamination, language, near_duplicates, packing, placement, pseudo_likelihood, token_counts, warc, wavelet)
 from tidemark.llm.encoding import tokenizer_path
+from tidemark.session import new_workspace
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +50,28 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the benchmark items that documents contain."""
     return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as WARC, each distinct payload once, and list what the archives hold."""
+    path = new_workspace(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, date="2024-07-02T02:00:00Z")
+    return warc.read_archives(spark, path).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document on one of 64 shards."""
+    return placement.place(read_table(spark, data_dir, "documents"), [f"shard-{k:03d}" for k in range(64)])
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as compressed shards and list the documents found in the files."""
+    path = new_workspace(spark, "tokens")
+    wavelet.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    return wavelet.read_documents(spark, path)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model trained on all of them."""
+    return pseudo_likelihood.score_documents(spark, read_table(spark, data_dir, "documents"))

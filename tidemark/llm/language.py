@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.encoding import texts_of
+from tidemark.session import new_workspace
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
@@ -149,7 +150,10 @@ def train(labelled: DataFrame, max_rows: int = 6_000, max_words: int = 60_000, m
     n_rows = rows.count()
     if n_rows > max_rows:
         rows = rows.sample(fraction=max_rows / n_rows, seed=17)
-    units = _count_units(rows).groupBy("kind", "unit").agg(
+    spark = labelled.sparkSession
+    path = new_workspace(spark, "language-units")
+    _count_units(rows.repartition(spark.sparkContext.defaultParallelism)).write.parquet(path)
+    units = spark.read.parquet(path).groupBy("kind", "unit").agg(
         F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by_language"))
 
     def most_frequent(condition: str, limit: int) -> dict[str, dict[str, int]]:
