@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from tidemark.session import new_workspace
 
 
-def _hand_over(edges: DataFrame) -> DataFrame:
-    """Point all neighbours of ``u`` and ``u`` itself at the smallest of them."""
-    least = edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
-    return edges.join(least, "u")
+def _least(edges: DataFrame) -> DataFrame:
+    """The smallest of each node ``u`` and its neighbours ``v``."""
+    return edges.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("least"))
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -32,14 +31,12 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     step = 0
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        larger = _hand_over(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        # What the first step leaves always points from a larger to a smaller node.
-        smaller = _hand_over(larger.distinct())
-        stars = (
-            smaller.select(F.col("v").alias("u"), F.col("least").alias("v"))
-            .unionByName(smaller.select("u", F.col("least").alias("v")))
-            .where("u > v").distinct()
-        )
+        larger = both.join(_least(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        # These all point from a larger to a smaller node.
+        smaller = larger.join(_least(larger), "u")
+        stars = smaller.select(F.explode(F.array(
+            F.struct(F.col("v").alias("u"), F.col("least").alias("v")),
+            F.struct("u", F.col("least").alias("v")))).alias("e")).select("e.*").where("u > v").distinct()
         path = f"{root}/{step}"
         stars.write.parquet(path)
         edges = spark.read.parquet(path)

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ BINS = 1 << BIN_BITS
 BAND_ROWS = 4
 # Candidate lists up to this many rows (24 bytes each) are sent to every task.
 SMALL_PAIRS = 250_000
+# How many times more centres a bucket gets in each further round.
+CENTRE_GROWTH = 64
 
 _EDGES = (np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BIN_BITS))
 # For each bin, the order in which it looks for another bin to borrow from.
@@ -127,6 +130,21 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, n_pairs: int, percent: int,
     return side("a").join(side("b"), ["a", "b"]).mapInArrow(decide, "a long, b long").distinct()
 
 
+def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Name the component of each member after its smallest neighbour's smallest neighbour.
+
+    Members with equal names are in one component.  The reverse need not hold
+    yet, which costs further comparisons but loses none.
+    """
+    nearest = (
+        links.union(links.select("b", "a")).groupBy(F.col("a").alias("node"))
+        .agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("least")))
+    next_nearest = nearest.select(F.col("node").alias("least"), F.col("least").alias("label"))
+    labels = nearest.join(next_nearest, "least").select("node", "label")
+    return members.drop("component").join(labels, "node", "left").select(
+        "bucket", "node", "n", F.coalesce("label", "node").alias("component"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shingle_size: int = 5,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -150,12 +168,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
 
     members = classes.select(F.explode("buckets").alias("bucket"), "node", F.col("n_shingles").alias("n"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    active = stored(members.join(shared, "bucket").withColumn("component", F.col("node")), "members-0")
-    links = spark.createDataFrame([], "a long, b long")
-    found = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    tested = links
-    step, centres_per_bucket = 0, 1
+    active = stored(members.join(shared, "bucket").select("bucket", "node", "n", F.col("node").alias("component")), "members-0")
+    links: list[DataFrame] = []
+    tested: list[DataFrame] = []
+    centres_per_bucket = 1
     while not active.isEmpty():
+        step = len(tested)
         centre_class = F.pmod(F.xxhash64("node"), F.lit(centres_per_bucket)).alias("centre_class")
         centres = active.groupBy("bucket", centre_class).agg(
             F.min(F.struct("node", "n", "component")).alias("c")).select(
@@ -169,30 +187,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
             .distinct()
         )
-        if step:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        if tested:
+            pairs = pairs.join(reduce(DataFrame.union, tested), ["a", "b"], "left_anti")
         for name in ("a", "b"):
             pairs = pairs.join(about.select(
                 F.col("node").alias(name), F.col("key").alias(f"key_{name}"), F.col("digest").alias(f"digest_{name}")), name)
         pairs = stored(pairs, f"pairs-{step}")
-        tested = tested.unionByName(pairs.select("a", "b"))
-        n_pairs = pairs.count()
-        if n_pairs:
-            new = stored(linked_pairs(docs, pairs, n_pairs, percent, shingle_size), f"links-{step}")
-            links = links.unionByName(new)
-            found = components(spark, links)
+        tested.append(pairs.select("a", "b"))
+        if n_pairs := pairs.count():
+            links.append(stored(linked_pairs(docs, pairs, n_pairs, percent, shingle_size), f"links-{step}"))
         # Centres have met every member of their bucket.
-        rest = (
-            active.drop("component")
-            .join(centres.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-            .join(found, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
+        rest = active.join(centres.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
+        if links:
+            rest = _relabelled(rest, reduce(DataFrame.union, links))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        step += 1
-        centres_per_bucket *= 4
-        active = stored(rest.join(mixed.select("bucket"), "bucket"), f"members-{step}")
+        centres_per_bucket *= CENTRE_GROWTH
+        active = stored(rest.join(mixed.select("bucket"), "bucket"), f"members-{step + 1}")
 
+    if links:
+        found = components(spark, reduce(DataFrame.union, links))
+    else:
+        found = classes.select("node", F.col("node").alias("component"))
     labelled = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (
