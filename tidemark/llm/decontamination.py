@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.llm.encoding import texts_of
-from tidemark.llm.shingles import WordHashes, mix, shingles
+from tidemark.llm.shingles import mix, shingles, word_hashes
 
 RADIUS = 63
 BLOCKS = RADIUS + 1
@@ -67,7 +67,7 @@ class ItemIndex:
     """The items of one pass, by the number of their words."""
 
     def __init__(self, items: list[tuple[object, str | None]]):
-        hashes = WordHashes()
+        hashes = word_hashes()
         self.ids = [item_id for item_id, _ in items]
         words = [hashes.words(text) for _, text in items]
         found = [shingles(w) for w in words]
@@ -154,7 +154,7 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.75, items_p
 
     def search(index: ItemIndex) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes = WordHashes()
+            hashes = word_hashes()
             for batch in batches:
                 rows, found, at = [], [], 0
                 for texts in texts_of(batch.column(1)):
@@ -184,7 +184,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, least: float = 0.75,
 
     def without(clean: DataFrame, index: ItemIndex) -> DataFrame:
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes = WordHashes()
+            hashes = word_hashes()
             for batch in batches:
                 yield batch.filter(pa.array(
                     [not index.matches(hashes.words(text and text.lower()), least) for texts in texts_of(batch.column(at)) for text in texts],

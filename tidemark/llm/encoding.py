@@ -12,11 +12,12 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 # Stored pieces per worker; the store starts afresh when it is full.
-MAX_PIECES = 500_000
+MAX_PIECES = 1_000_000
 
 # A space followed by a non-space starts a new piece.  Runs of white space stay
 # with the piece before them, because the tokenizers may merge such runs.
@@ -33,7 +34,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Turns texts into packed token ids; make one per task."""
+    """Turns texts into packed token ids."""
 
     def __init__(self, path: str):
         # Spark already runs one worker per core.
@@ -85,6 +86,12 @@ class TextEncoder:
             yield start + b"".join(map(self.packed.__getitem__, pieces))
 
 
+@lru_cache(maxsize=2)
+def encoder_of(path: str) -> TextEncoder:
+    """This worker's encoder for a tokenizer file, kept with its pieces from task to task."""
+    return TextEncoder(path)
+
+
 def texts_of(column, step: int = 256) -> Iterator[list]:
     """The values of an Arrow column in short lists, so few are Python objects at once."""
     for start in range(0, len(column), step):

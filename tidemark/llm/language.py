@@ -57,7 +57,7 @@ class Frequencies:
 
     def __init__(self, languages: list[str], counts: dict[str, dict[str, int]], length_class):
         self.rows = {unit: at for at, unit in enumerate(counts)}
-        found = np.array([[c.get(x, 0) for x in languages] for c in counts.values()], float).reshape(-1, len(languages))
+        found = np.array([[c.get(x, 0) for x in languages] for c in counts.values()], float).reshape(len(counts), len(languages))
         classes = np.array([length_class(unit) for unit in counts], int)
         self.scores = np.zeros(found.shape, np.float32)
         for one in np.unique(classes):

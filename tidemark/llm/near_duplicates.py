@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.components import components
 from tidemark.llm.encoding import texts_of
-from tidemark.llm.shingles import WordHashes, common, mix, shingle_set
+from tidemark.llm.shingles import common, mix, shingle_set, word_hashes
 from tidemark.session import new_workspace
 
 BIN_BITS = 7
@@ -79,7 +79,7 @@ def document_sets(docs: DataFrame, shingle_size: int) -> DataFrame:
     ])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in batches:
             sizes, digests, buckets = [], [], []
             for texts in texts_of(batch.column(2)):
@@ -113,7 +113,7 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, n_pairs: int, percent: int,
             "a", "b", f"digest_{name}", F.col("text").alias(f"text_{name}"))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in batches:
             keep = []
             for start in range(0, len(batch), 64):

@@ -7,6 +7,8 @@ only shingle; a text without words has none.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import xxhash
 
@@ -44,6 +46,12 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+@lru_cache(maxsize=1)
+def word_hashes() -> WordHashes:
+    """This worker's word hashes, kept from task to task."""
+    return WordHashes()
+
+
 def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
     """The hash of the shingle at every word position, repeats included."""
     if not len(words):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.encoding import TextEncoder, texts_of
+from tidemark.llm.encoding import encoder_of, texts_of
 
 # Lengths are summed in blocks first, so no window holds all lengths.
 BLOCK = 1024
@@ -29,7 +29,7 @@ def length_histogram(docs: DataFrame, tokenizer: str, text_column: str = "text")
     """Documents per encoded length: ``length``, ``documents``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         for batch in batches:
             lengths = Counter(len(ids) // 4 for texts in texts_of(batch.column(0)) for ids in encoder.encode_all(texts))
             yield pa.RecordBatch.from_arrays(

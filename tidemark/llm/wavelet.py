@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.llm.encoding import TextEncoder, texts_of
+from tidemark.llm.encoding import encoder_of, texts_of
 
 SHARD_TOKENS = 1 << 20
 RANK_BITS = 512
@@ -136,7 +136,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         # Ranges are numbered in ascending order, and so are the tasks that read them.
         part, start = TaskContext.get().partitionId(), 0
         ids, lengths, packed, size = [], [], [], 0
