@@ -53,6 +53,17 @@ def list_names(spark: SparkSession, path: str, directories: bool = True) -> list
     )
 
 
+def files(spark: SparkSession, pattern: str) -> list[str]:
+    """The data files that a path, folder or glob pattern names, in order."""
+    fs, hpath = _fs(spark, pattern)
+    found = []
+    for status in fs.globStatus(hpath) or []:
+        inside = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        found += [str(s.getPath().toString()) for s in inside
+                  if not s.isDirectory() and s.getLen() and s.getPath().getName()[0] not in "._"]
+    return sorted(found)
+
+
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Move ``source`` to ``destination``; fails instead of merging."""
     fs, src = _fs(spark, source)
@@ -83,6 +94,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """A text file's first line, without reading the rest."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):

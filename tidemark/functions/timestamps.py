@@ -17,7 +17,7 @@ EPOCH = "1970-01-01 00:00:00"
 
 # ISO 8601 date-time with 'T', seconds, an optional fraction of up to six
 # digits and a mandatory offset: Z, +hhmm or +hh:mm.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|([+-])(\d{2}):?(\d{2}))$"
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|([+-])(\d{2}):?(\d{2}))\z"
 
 
 def ntz(value: str | dt.datetime) -> Column:
@@ -53,7 +53,7 @@ def parse_iso_instant(text: Column) -> Column:
         sign * (hours * 60 + minutes)
     )
     valid_offset = (F.regexp_extract(text, ISO_INSTANT, 3) == "Z") | (
-        (minutes < 60) & (hours * 60 + minutes <= 18 * 60)
+        (hours < 24) & (minutes < 60)
     )
     instant = local.try_cast("timestamp_ntz") - F.make_dt_interval(
         F.lit(0), F.lit(0), offset_minutes, F.lit(0)

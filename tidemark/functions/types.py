@@ -79,6 +79,10 @@ class DeclaredType:
     def is_integer(self) -> bool:
         return self.name in INTEGER_RANGES
 
+    @property
+    def is_number(self) -> bool:
+        return self.is_integer or self.name == "NUMERIC"
+
     @property
     def spark_type(self) -> T.DataType:
         if self.name == "BIGINT":

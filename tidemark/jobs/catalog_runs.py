@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import ntz
 from tidemark.jobs.common import RUN_TIME, Landing
 from tidemark.jobs.counts import _source_rows
-from tidemark.operators.projection import past_mark
+from tidemark.operators.projection import live_names, past_mark
 from tidemark.operators.watermarks import STATE_KEY
-from tidemark.plans.catalog_run import TableOutcome, outcomes_frame, run_source
+from tidemark.plans.catalog_run import TableOutcome, not_loaded, outcomes_frame, run_source
 from tidemark.plans.load import BULK_THRESHOLD, LoadResult
 from tidemark.sinks.audit import read_audit, write_audit
 from tidemark.sinks.warehouse import Warehouse
@@ -28,8 +28,8 @@ def run_sources(landing: Landing, warehouse: Warehouse, sources, run_time,
     stopped = False
     for source in sources:
         if stopped:
-            for c in sorted(landing.catalog.tables(source), key=lambda c: c.table_name):
-                outcomes.append(TableOutcome(c.source_system, c.table_name, None, None, 0, None, None, "not_run"))
+            contracts = sorted(landing.catalog.tables(source), key=lambda c: c.table_name)
+            outcomes.extend(not_loaded(warehouse, contracts, {}))
             continue
         part = run_source(landing.spark, warehouse, landing.sources, landing.catalog, source, run_time, threshold)
         outcomes.extend(part)
@@ -57,31 +57,39 @@ def load_reconciliation(spark: SparkSession, data_dir: str, run_time: str = RUN_
 
     Counts are read back from storage after the run: source rows, rows stamped
     with this run in each target, target rows, and rows still past each
-    table's new mark.  All per-table counts run as one union job.
+    table's new mark.  All per-table counts run as one union job.  A table
+    that did not load has no target rows; one that cannot be read has null
+    source counts.
     """
     landing = Landing(spark, data_dir)
     warehouse = landing.warehouse("load_reconciliation")
     outcomes = run_sources(landing, warehouse, WAREHOUSE_SOURCES, run_time)
-    by_key = {(o.source_system, o.table_name): o for o in outcomes}
+    unknown = spark.range(1).select(F.lit(None).cast("bigint").alias("n"))
     frames = []
     for o in outcomes:
         c = landing.contract(o.source_system, o.table_name)
-        if not landing.sources.exists(c):
-            continue
+        warehouse.create_target(c)
         key = [F.lit(c.source_system).alias("source_system"), F.lit(c.table_name).alias("table_name")]
-        source_rows = _source_rows(landing, c).select(*key, F.col("row_count").alias("source_rows"))
         target = warehouse.read_target(c)
         targets = target.agg(F.count(F.lit(1)).alias("target_rows"),
                              F.count_if(F.col("dw_run_timestamp") == ntz(run_time)).alias("rows_written")
                              ).select(*key, "*")
-        after = o.watermark_after if o.watermark_after is not None else o.watermark_before
-        left = past_mark(landing.read(c), c, after).agg(F.count(F.lit(1)).alias("pending_after")).select(*key, "*")
+        source_rows, before, after = unknown, unknown, unknown
+        if landing.sources.exists(c):
+            source_rows = _source_rows(landing, c).select(F.col("row_count").alias("n"))
+            if c.marking_column.lower() in live_names(landing.read(c)):
+                before, after = (past_mark(landing.read(c), c, w).agg(F.count(F.lit(1)).alias("n"))
+                                 for w in (o.watermark_before, o.watermark_after))
+        if o.pending is not None:
+            before = spark.range(1).select(F.lit(o.pending).cast("bigint").alias("n"))
+        sides = [side.select(*key, F.col("n").alias(name)) for name, side in (
+            ("source_rows", source_rows), ("pending_before", before), ("pending_after", after))]
         # Each side is one global-aggregate row per table, joined on the table's key.
         frames.append(
-            source_rows.join(targets, STATE_KEY).join(left, STATE_KEY).select(
+            reduce(lambda a, b: a.join(b, STATE_KEY), sides, targets).select(
                 *STATE_KEY,
                 "source_rows",
-                F.lit(by_key[(c.source_system, c.table_name)].pending).cast("bigint").alias("pending_before"),
+                "pending_before",
                 "rows_written",
                 "target_rows",
                 "pending_after",

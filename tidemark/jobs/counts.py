@@ -21,7 +21,7 @@ from tidemark.operators.constraints import repeated_keys
 from tidemark.operators.projection import mark_value, past_mark, source_column
 from tidemark.plans.catalog_run import pending_counts
 from tidemark.plans.load import BULK_THRESHOLD
-from tidemark.sources.api_pages import distinct_pages
+from tidemark.sources.api_pages import PAGE_KEY, distinct_pages
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -94,8 +94,9 @@ def _source_rows(landing: Landing, contract: TableContract) -> DataFrame:
     """Row count of one source; API pages are counted by record array sizes."""
     sources = landing.sources
     if sources.is_paged(contract):
-        pages = distinct_pages(sources.read_file(sources.pages_name(contract)))
-        counted = pages.agg(F.sum(F.coalesce(F.size("records"), F.lit(0))).cast("bigint").alias("row_count"))
+        # Only keys and sizes are shuffled, never the records.
+        pages = sources.read_file(sources.pages_name(contract)).select(*PAGE_KEY, F.size("records").alias("n"))
+        counted = distinct_pages(pages).agg(F.sum(F.greatest("n", F.lit(0))).cast("bigint").alias("row_count"))
     else:
         counted = sources.read(contract).agg(F.count(F.lit(1)).alias("row_count"))
     return counted.select(F.lit(contract.source_system).alias("schema_name"),
@@ -224,10 +225,6 @@ def extraction_slices(spark: SparkSession, data_dir: str, slice_days: int = 1) -
     )
 
 
-# Largest number of (run interval, day) rows broadcast to the rows they classify.
-BROADCAST_INTERVAL_DAYS = 1_000_000
-
-
 def run_intervals(runs: list[tuple[dt.datetime, dt.datetime]]) -> list[tuple[dt.datetime | None, dt.datetime,
                                                                               dt.datetime]]:
     """Disjoint mark intervals ``(low, high]`` and the run that loaded each.
@@ -253,9 +250,7 @@ def loaded_by(spark: SparkSession, rows: DataFrame, created: str,
     Rows at or below the first run's mark belong to it.  Later intervals are
     cut into the days they span, and rows join them on their day (an equi
     join) and then on the interval bounds.  The interval-day table grows with
-    the days the runs cover, not with the data; it is broadcast when its size,
-    known before the join, is within ``BROADCAST_INTERVAL_DAYS``.  Rows no run
-    covers are dropped.
+    the days the runs cover, not with the data.  Rows no run covers are dropped.
     """
     intervals = run_intervals(runs)
     if not intervals:
@@ -270,8 +265,6 @@ def loaded_by(spark: SparkSession, rows: DataFrame, created: str,
         "low string, high string, run string",
     ).select(*[F.col(c).cast("timestamp_ntz").alias(c) for c in ("low", "high", "run")])
     days = table.select("*", F.explode(F.sequence(F.to_date("low"), F.to_date("high"))).alias("day"))
-    size = sum((high.date() - low.date()).days + 1 for low, high, _ in later)
-    days = F.broadcast(days) if size <= BROADCAST_INTERVAL_DAYS else days
     joined = (
         rows.where(F.col(created) > ntz(first_mark))
         .join(days, (F.to_date(F.col(created)) == days["day"]) & (F.col(created) > days["low"])

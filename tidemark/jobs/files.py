@@ -20,7 +20,7 @@ from tidemark.functions.timestamps import EPOCH
 from tidemark.jobs.common import RUN_TIME, Landing
 from tidemark.jobs.extracts import ORDERS_DELTA_SQL
 from tidemark.operators.projection import cast, cast_columns, extract, with_run_stamp
-from tidemark.plans.load import LoadResult, current_mark, load_table
+from tidemark.plans.load import LoadResult, load_table, starting_mark
 from tidemark.session import new_workspace
 from tidemark.sinks.csv_parts import export_path, write_csv_parts
 from tidemark.sinks.warehouse import Warehouse
@@ -96,9 +96,9 @@ def jdbc_delta(spark: SparkSession, url: str, table: str, contract: TableContrac
 def load_from_jdbc(warehouse: Warehouse, contract: TableContract, url: str, table: str,
                    run_time: str | dt.datetime, parts: int = 8) -> LoadResult:
     """Load a table's delta from a database into the warehouse target."""
-    w = current_mark(warehouse, contract)
+    w = starting_mark(warehouse, contract, run_time)
     rows = jdbc.read_delta(warehouse.spark, url, table, contract, w, parts)
-    return load_table(warehouse, contract, rows, run_time, mark=w)
+    return load_table(warehouse, contract, rows, run_time, mark=w, mark_is_stored=True)
 
 
 def append_delta_to_jdbc(delta: DataFrame, url: str, table: str) -> DataFrame:

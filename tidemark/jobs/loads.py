@@ -18,8 +18,7 @@ from tidemark.catalog import TableContract
 from tidemark.operators.constraints import violations_by_row
 from tidemark.operators.projection import mark_value, past_mark, project
 from tidemark.plans.backfill import backfill
-from tidemark.plans.catalog_run import pending_counts
-from tidemark.plans.load import BULK_THRESHOLD, LoadResult, load_table, strategy_for
+from tidemark.plans.load import LoadResult, load_table
 from tidemark.sinks.audit import read_audit, write_audit
 from tidemark.sinks.warehouse import Warehouse
 
@@ -81,13 +80,12 @@ FROM ops_products WHERE updated_at > TIMESTAMP '1970-01-01 00:00:00'
 
 
 def _load_from_epoch(spark: SparkSession, data_dir: str, name: str, run_time: str) -> DataFrame:
-    """Load all of ops.order_lines after the epoch, labelled by its pending volume."""
+    """Load all of ops.order_lines after the epoch."""
     landing = Landing(spark, data_dir)
     contract = landing.contract("ops", "order_lines")
     warehouse = landing.warehouse(name, with_state=False)
     source = landing.read(contract)
-    pending = pending_counts(landing.sources, [contract], {("ops", "order_lines"): EPOCH}).first()["egress_volume"]
-    load_table(warehouse, contract, source, run_time, mark=EPOCH, strategy=strategy_for(pending, BULK_THRESHOLD))
+    load_table(warehouse, contract, source, run_time, mark=EPOCH)
     return warehouse.read_target(contract)
 
 

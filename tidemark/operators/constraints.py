@@ -7,7 +7,7 @@ loader checks them itself before publishing a load:
 * ``too_long``: text over its declared length after trailing blanks go;
 * ``out_of_range``: an integer beyond its declared type, or a numeric with
   more integer digits than its declared precision allows after rounding;
-* ``unparseable``: text declared boolean, date or timestamp that does not parse;
+* ``unparseable``: text declared as another type that does not parse;
 * ``duplicate_key``: a key value carried by more than one row.
 
 Per-row rules are one projection (no shuffle); the key rule is one aggregate
@@ -50,7 +50,13 @@ def row_rules(df: DataFrame, contract: TableContract, nulls: bool = True,
             stored = source_type(df, col.name)
             unfit = does_not_fit(value, stored, col.declared)
             if unfit is not None:
-                rules.append(RowRule(fit_rule(col.declared, stored), col.name, unfit))
+                rule = fit_rule(col.declared, stored)
+                if rule == "unparseable" and col.declared.is_number:
+                    # Text can be a number and still exceed the declared type.
+                    number = value.try_cast("double").isNotNull()
+                    rules.append(RowRule("out_of_range", col.name, unfit & number))
+                    unfit = unfit & ~number
+                rules.append(RowRule(rule, col.name, unfit))
     return rules
 
 

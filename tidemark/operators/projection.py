@@ -80,7 +80,7 @@ def with_run_stamp(df: DataFrame, run_time: str | dt.datetime) -> DataFrame:
 def mark_value(df: DataFrame, contract: TableContract) -> Column:
     """The comparable mark of each row.
 
-    Timestamp marks compare as stored.  A mark stored as text is read by its
+    Timestamp marks compare as stored, dates as their midnight.  A mark stored as text is read by its
     declared type: declared text (API dates) as an ISO 8601 instant with
     offset, converted to UTC; declared timestamp (a CSV column) as a plain
     timestamp.  Text that does not parse is null, so it never passes a filter.
@@ -91,7 +91,7 @@ def mark_value(df: DataFrame, contract: TableContract) -> Column:
         if contract.mark.declared.is_text:
             return parse_iso_instant(column)
         return column.try_cast("timestamp_ntz")
-    if isinstance(data_type, T.TimestampType):
+    if isinstance(data_type, (T.TimestampType, T.DateType)):
         return column.cast("timestamp_ntz")
     return column
 

@@ -36,7 +36,7 @@ from tidemark.functions.timestamps import EPOCH, ntz, to_datetime
 from tidemark.functions.types import cast_to
 from tidemark.operators.constraints import repeated_keys, row_rules, rule_counts
 from tidemark.operators.projection import cast_columns, mark_value, past_mark, source_column
-from tidemark.plans.load import LoadResult, current_mark, new_load_id, recover_published_loads
+from tidemark.plans.load import LoadResult, new_load_id, starting_mark
 from tidemark.sinks.warehouse import Warehouse
 
 # Name of the staging partition column that holds each row's slice.
@@ -55,12 +55,10 @@ def slice_origin(source: DataFrame, contract: TableContract) -> dt.datetime | No
 def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, run_time: str | dt.datetime,
              slice_days: int = 1) -> list[LoadResult]:
     run_time = to_datetime(run_time)
-    warehouse.create_target(contract)
-    recover_published_loads(warehouse, contract)
+    w = starting_mark(warehouse, contract, run_time)
     origin = slice_origin(source, contract)
     if origin is None:
         return []
-    w = current_mark(warehouse, contract)
     pending = past_mark(source, contract, w)
     width_us = slice_days * 86_400_000_000
     micros = F.timestamp_diff("MICROSECOND", ntz(origin), mark_value(pending, contract))

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog, TableContract
-from tidemark.functions.timestamps import EPOCH, ntz, to_datetime
-from tidemark.operators.projection import missing_columns, past_mark
+from tidemark.functions.timestamps import EPOCH, to_datetime
+from tidemark.operators.projection import MissingColumnsError, missing_columns, past_mark
 from tidemark.plans.load import (
     BULK_THRESHOLD,
     LoadResult,
@@ -109,6 +109,31 @@ def sync_missing_state(warehouse: Warehouse, contracts: list[TableContract],
     }
 
 
+def validation_error(sources: SourceTables, contract: TableContract) -> tuple[str, str] | None:
+    """Type and message of what keeps a table's source from being loaded."""
+    if not sources.exists(contract):
+        return "MissingSource", f"no source for {contract.qualified_name}"
+    missing = missing_columns(sources.read(contract), contract)
+    if missing:
+        return MissingColumnsError.__name__, f"missing declared columns: {', '.join(missing)}"
+    return None
+
+
+def not_loaded(warehouse: Warehouse, contracts: list[TableContract],
+               errors: dict[str, tuple[str, str]]) -> list[TableOutcome]:
+    """Outcomes of a source that did not run; marks stay as stored."""
+    marks = stored_marks(warehouse, contracts)
+    outcomes = []
+    for c in contracts:
+        w = marks[(c.source_system, c.table_name)]
+        status = "failed" if c.table_name in errors else "not_run"
+        error_type, message = errors.get(c.table_name, (None, None))
+        result = LoadResult(c.source_system, c.table_name, status, w, w, destination_uri=warehouse.target_path(c),
+                            error_type=error_type, error_message=message)
+        outcomes.append(TableOutcome(c.source_system, c.table_name, None, None, 0, w, w, status, result))
+    return outcomes
+
+
 def run_source(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -123,18 +148,9 @@ def run_source(
     run_time = to_datetime(run_time)
     contracts = sorted(catalog.tables(source_system), key=lambda c: c.table_name)
 
-    failures = set()
-    for c in contracts:
-        if not sources.exists(c) or missing_columns(sources.read(c), c):
-            failures.add((c.source_system, c.table_name))
-    if failures:
-        marks = stored_marks(warehouse, contracts)
-        return [
-            TableOutcome(c.source_system, c.table_name, None, None, 0, marks[(c.source_system, c.table_name)],
-                         marks[(c.source_system, c.table_name)],
-                         "failed" if (c.source_system, c.table_name) in failures else "not_run")
-            for c in contracts
-        ]
+    errors = {c.table_name: error for c in contracts if (error := validation_error(sources, c))}
+    if errors:
+        return not_loaded(warehouse, contracts, errors)
 
     for c in contracts:
         warehouse.create_target(c)
@@ -158,7 +174,7 @@ def run_source(
         if strategy == "SKIP":
             outcomes.append(TableOutcome(*key, strategy, pending, 0, w, w, "skipped"))
             continue
-        result = load_table(warehouse, c, sources.read(c), run_time, mark=w, strategy=strategy)
+        result = load_table(warehouse, c, sources.read(c), run_time, mark=w, mark_is_stored=True)
         status = result.status
         if status == "skipped":
             outcomes.append(TableOutcome(*key, strategy, pending, 0, w, w, "skipped", result))
@@ -172,7 +188,3 @@ def run_source(
 
 def outcomes_frame(spark: SparkSession, outcomes: list[TableOutcome]) -> DataFrame:
     return spark.createDataFrame([o.as_tuple() for o in outcomes], RESULT_SCHEMA)
-
-
-def epoch_literal():
-    return ntz(EPOCH)

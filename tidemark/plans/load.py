@@ -19,8 +19,9 @@ Steps, each restartable:
    the rows actually written.
 3. **Check keys.**  Repeated keys are found on the staged copy, reading only
    the key columns.  Keys already in the target are checked by a semi join
-   over the delta's key range (see :func:`keys_in_target`), skipped when the
-   mark is part of the key (every new mark then exceeds every stored one).
+   over the delta's key range (see :func:`keys_in_target`).  That check is
+   skipped only when the mark is part of the key and the delta starts at the
+   recovered stored mark, since every new mark then exceeds every stored one.
 4. **Publish.**  One folder rename makes the load visible; then the state
    row, tagged with the load id, is appended.
 
@@ -54,11 +55,8 @@ from tidemark.sinks.warehouse import LOAD_ID, Warehouse
 # Pending rows above which a load is labelled BULK.
 BULK_THRESHOLD = 200_000
 
-# Rows per output file when a BULK load writes with every partition.
-BULK_ROWS_PER_FILE = 2_000_000
-
-# Largest delta whose keys are broadcast when checked against the target.
-BROADCAST_KEY_ROWS = 2_000_000
+# Most rows in one output file.
+ROWS_PER_FILE = 2_000_000
 
 
 def strategy_for(pending: int, threshold: int = BULK_THRESHOLD) -> str:
@@ -152,23 +150,34 @@ def _literal(value):
     return ntz(value) if isinstance(value, dt.datetime) else F.lit(value)
 
 
-def keys_in_target(warehouse: Warehouse, contract: TableContract, staged_keys: DataFrame, staged_rows: int,
-                   low=None, high=None) -> int:
-    """How many of the staged delta's keys the target already holds (0: none).
+def starting_mark(warehouse: Warehouse, contract: TableContract, run_time: str | dt.datetime) -> dt.datetime:
+    """The mark a load starts from, after repairing what an earlier run left behind.
+
+    Published loads missing from the state are folded in first.  A table new
+    to the state adopts a populated target; an empty one starts at the epoch
+    and stores nothing until a load succeeds.
+    """
+    warehouse.create_target(contract)
+    state = warehouse.stored_state(contract)
+    if state is None:
+        published = warehouse.published_loads(contract)
+        return adopt_target(warehouse, contract, run_time) if published else to_datetime(EPOCH)
+    if recover_published_loads(warehouse, contract):
+        return current_mark(warehouse, contract)
+    return state["highest_watermark"] or to_datetime(EPOCH)
+
+
+def keys_in_target(warehouse: Warehouse, contract: TableContract, staged_keys: DataFrame, low=None, high=None) -> int:
+    """How many distinct keys of the staged delta the target already holds.
 
     Only the target's key columns are read, and only inside the delta's range
     of the first key column, so the Parquet reader can skip files and row
-    groups outside it.  When the delta has at most ``BROADCAST_KEY_ROWS``
-    rows (a count taken while staging, so the bound is proven), its keys are
-    broadcast and the target is never shuffled; otherwise both sides shuffle
-    on the key.
+    groups outside it.
     """
     keys = contract.primary_keys
     existing = warehouse.read_target(contract).select(*keys)
     if low is not None and high is not None:
         existing = existing.where(F.col(keys[0]).between(_literal(low), _literal(high)))
-    if staged_rows <= BROADCAST_KEY_ROWS:
-        return existing.join(F.broadcast(staged_keys), keys, "left_semi").count()
     # Distinct keys first: the partial aggregate collapses a hot key before the shuffle.
     return staged_keys.distinct().join(existing, keys, "left_semi").count()
 
@@ -183,16 +192,17 @@ def load_table(
     source: DataFrame,
     run_time: str | dt.datetime,
     mark: str | dt.datetime | None = None,
-    strategy: str | None = None,
     store_state: bool = True,
     load_id: str | None = None,
     check_keys: bool = True,
     whole: bool = False,
+    mark_is_stored: bool = False,
 ) -> LoadResult:
     """Load one table's delta into its target and advance its mark.
 
     ``mark`` overrides the stored mark (a backfill slice, a fixed stream mark);
-    by default the stored state decides.  The target is created if missing.
+    by default the stored state decides.  ``mark_is_stored`` says that a given
+    mark came from :func:`starting_mark`.  The target is created if missing.
     ``check_keys=False`` skips the key checks when the caller has already
     proven the keys unique over this delta and the target (a backfill checks
     its whole range once, then loads it slice by slice).  ``whole=True``
@@ -202,19 +212,8 @@ def load_table(
     run_time = to_datetime(run_time)
     warehouse.create_target(contract)
     destination = warehouse.target_path(contract)
-    if mark is None:
-        state = warehouse.stored_state(contract)
-        if state is None:
-            # A table new to the state: adopt a populated target; an empty one
-            # starts at the epoch and stores nothing until a load succeeds.
-            w = adopt_target(warehouse, contract, run_time) if warehouse.published_loads(contract) \
-                else to_datetime(EPOCH)
-        elif recover_published_loads(warehouse, contract):
-            w = current_mark(warehouse, contract)
-        else:
-            w = state["highest_watermark"] or to_datetime(EPOCH)
-    else:
-        w = to_datetime(mark)
+    from_stored_mark = (mark is None or mark_is_stored) and not whole
+    w = starting_mark(warehouse, contract, run_time) if mark is None else to_datetime(mark)
     missing = missing_columns(source, contract)
     if missing:
         return LoadResult(contract.source_system, contract.table_name, "failed", w, w,
@@ -243,10 +242,10 @@ def load_table(
     staged = observed.select(*cast_columns(observed, contract), F.lit(run_time.isoformat(sep=" "))
                              .cast("timestamp_ntz").alias(RUN_STAMP))
     staging = warehouse.staging_path(contract, f"{load_id}.{uuid.uuid4().hex[:8]}")
-    writer = staged.sortWithinPartitions(contract.mark.name).write.mode("errorifexists")
-    if strategy == "BULK":
-        writer = writer.option("maxRecordsPerFile", BULK_ROWS_PER_FILE)
-    writer.parquet(staging)
+    # Ordered by key, so that later key checks can skip files and row groups.
+    order = contract.primary_keys or [contract.mark.name]
+    writer = staged.sortWithinPartitions(*order).write.mode("errorifexists")
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staging)
     metrics = observation.get
     received = int(metrics.get("rows") or 0)
     violations = {
@@ -266,8 +265,8 @@ def load_table(
             F.sum("occurrences").alias("rows")).first()["rows"]
         if dupes:
             violations["duplicate_key:"] = int(dupes)
-        if not contract.mark_in_key and warehouse.published_loads(contract):
-            clashes = keys_in_target(warehouse, contract, staged_rows.select(*keys), received,
+        if not (contract.mark_in_key and from_stored_mark) and warehouse.published_loads(contract):
+            clashes = keys_in_target(warehouse, contract, staged_rows.select(*keys),
                                      metrics.get("key_low"), metrics.get("key_high"))
             if clashes:
                 violations["duplicate_key:"] = violations.get("duplicate_key:", 0) + int(clashes)

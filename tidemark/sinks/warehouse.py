@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tidemark import fs
 from tidemark.catalog import TableContract
 from tidemark.functions.timestamps import to_datetime
-from tidemark.operators.watermarks import LOG_SCHEMA, STATE_KEY, merged_state, normalise_log
+from tidemark.operators.watermarks import LOG_SCHEMA, merged_state, normalise_log
 
 LOAD_ID = "load_id"
 
@@ -152,7 +152,3 @@ class Warehouse:
         fs.mkdirs(self.spark, self.state_path)
         fs.write_text(self.spark, hidden, "\n".join(lines) + "\n")
         fs.rename(self.spark, hidden, f"{self.state_path}/{name}.json")
-
-
-def state_key_filter(source_system: str, table_name: str):
-    return (F.col(STATE_KEY[0]) == source_system) & (F.col(STATE_KEY[1]) == table_name)

@@ -11,9 +11,13 @@ the date, job and part number come from each row's file path.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import fs
+
 # Marker a quoted empty field is read as, before it becomes empty text.
 QUOTED_EMPTY = "\u0001"
 
@@ -25,7 +29,20 @@ PART_NAME = r"_(\d+)\.csv$"
 
 
 def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of the headed CSV file(s) at ``path`` as text, plus its file path."""
+    """Every row of the headed CSV file(s) at ``path`` as text, plus its file path.
+
+    Files are read together with those of the same header, so columns may come
+    in another order in each file; a column that a file lacks is null there.
+    """
+    by_header: dict[str, list[str]] = {}
+    for file in fs.files(spark, path):
+        by_header.setdefault(fs.first_line(spark, file), []).append(file)
+    # Without any file, Spark's reader names the missing path.
+    frames = [_read_same_header(spark, files) for files in by_header.values()] or [_read_same_header(spark, [path])]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _read_same_header(spark: SparkSession, paths: list[str]) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
@@ -34,7 +51,7 @@ def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
-        .csv(path)
+        .csv(paths)
     )
     text = [F.when(F.col(f"`{c}`") == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
             for c in raw.columns]

@@ -18,27 +18,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import TableContract
-from tidemark.functions.timestamps import EPOCH, to_datetime
-from tidemark.plans.load import adopt_target, current_mark, load_table, recover_published_loads
+from tidemark.plans.load import load_table, recover_published_loads, starting_mark
 from tidemark.sinks.warehouse import Warehouse
-from tidemark.streaming.runs import StreamRun, start_run
+from tidemark.streaming.runs import StreamRun, finish_run, start_run
 
 
 class BatchRejected(RuntimeError):
     """A micro-batch broke the table's contract; the stream stops."""
 
 
-def run_start_mark(warehouse: Warehouse, contract: TableContract, run_time) -> dt.datetime:
-    """The mark a new run starts from: stored state, else the target's, else the epoch."""
-    warehouse.create_target(contract)
-    if warehouse.stored_state(contract) is None:
-        if warehouse.published_loads(contract):
-            return adopt_target(warehouse, contract, run_time)
-        return to_datetime(EPOCH)
-    recover_published_loads(warehouse, contract)
-    return current_mark(warehouse, contract)
-
-
 def read_landed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet files of a landing folder as a stream, with the files' own schema."""
     schema = spark.read.parquet(folder).schema
@@ -65,13 +53,13 @@ def stream_load(warehouse: Warehouse, contract: TableContract, folder: str, run_
     """Load everything available in ``folder`` past the run's fixed mark, then stop.
 
     ``checkpoint`` keeps the stream's progress; restarting with the same
-    checkpoint and run time resumes the run.  By default the checkpoint lives
+    checkpoint resumes a stopped run with its own mark.  By default the checkpoint lives
     in the warehouse, one per table.
     """
     spark = warehouse.spark
     checkpoint = checkpoint or f"{warehouse.target_path(contract)}/_streams/checkpoint"
     warehouse.create_target(contract)
-    run = start_run(spark, checkpoint, run_time, lambda: run_start_mark(warehouse, contract, run_time))
+    run = start_run(spark, checkpoint, run_time, lambda: starting_mark(warehouse, contract, run_time))
     query = (
         read_landed(spark, folder, max_files_per_trigger)
         .writeStream.foreachBatch(batch_loader(warehouse, contract, run, run_time))
@@ -81,4 +69,5 @@ def stream_load(warehouse: Warehouse, contract: TableContract, folder: str, run_
     )
     query.awaitTermination()
     recover_published_loads(warehouse, contract)
+    finish_run(spark, run)
     return run

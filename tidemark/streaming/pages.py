@@ -25,7 +25,7 @@ from tidemark.catalog import TableContract
 from tidemark.operators.projection import extract
 from tidemark.sources.api_pages import records_only
 from tidemark.streaming.loads import read_landed
-from tidemark.streaming.runs import StreamRun, start_run
+from tidemark.streaming.runs import StreamRun, finish_run, start_run
 
 
 def stage_pages(spark: SparkSession, contract: TableContract, pages_folder: str, staging: str,
@@ -33,8 +33,8 @@ def stage_pages(spark: SparkSession, contract: TableContract, pages_folder: str,
                 max_files_per_trigger: int | None = None) -> StreamRun:
     """Stage the records past ``mark`` from every page file available; then stop.
 
-    ``mark`` is fixed for the run: a restart with the same checkpoint and run
-    time reuses the mark recorded when the run first started.
+    ``mark`` is fixed for the run: a restart with the same checkpoint
+    reuses the mark recorded when the stopped run first started.
     """
     checkpoint = checkpoint or f"{staging.rstrip('/')}.checkpoint"
     run = start_run(spark, checkpoint, run_time, lambda: mark)
@@ -49,6 +49,7 @@ def stage_pages(spark: SparkSession, contract: TableContract, pages_folder: str,
         .start()
     )
     query.awaitTermination()
+    finish_run(spark, run)
     return run
 
 

@@ -4,7 +4,8 @@ A catch-up run reads everything available as a stream and stops.  Its mark
 is fixed when the run first starts and must not move between micro-batches
 (files arrive in any order), nor when a stopped run is restarted.  So the
 first start records its run time, mark and a run key in
-``<checkpoint>/_run.json``; a restart of that run reads them back.  Micro-batch ``n`` of the
+``<checkpoint>/_run.json``; until the run has finished, every later start
+reads them back, whatever its own run time.  Micro-batch ``n`` of the
 run publishes as load ``<run key>-<n>``, so a batch replayed after a restart
 finds its load already published and adds nothing.
 """
@@ -28,29 +29,39 @@ class StreamRun:
     checkpoint: str
     run_key: str
     mark: dt.datetime
+    run_time: str
 
     def load_id(self, batch_id: int) -> str:
         return f"{self.run_key}-{batch_id:08d}"
 
 
+def _record(spark: SparkSession, run: StreamRun, finished: bool) -> None:
+    fs.mkdirs(spark, run.checkpoint)
+    fs.write_text(spark, f"{run.checkpoint}/_run.json", json.dumps({
+        "run_time": run.run_time, "run_key": run.run_key, "mark": run.mark.isoformat(sep=" "), "finished": finished}))
+
+
 def start_run(spark: SparkSession, checkpoint: str, run_time: str | dt.datetime,
               mark: Callable[[], str | dt.datetime]) -> StreamRun:
-    """The run at ``run_time`` recorded at ``checkpoint``, or a new one from ``mark()``.
+    """The unfinished run recorded at ``checkpoint``, or a new one from ``mark()``.
 
-    A restart of the same run (same run time) resumes it with its recorded
-    mark and key; ``mark`` is only called for a new run, so a restart has no
-    side effects.  A later run on the same checkpoint continues the stream's
-    file progress but fixes its own mark.
+    A run that stopped is resumed with its own mark and key, also by a later
+    night's start: the files it had not read yet may hold rows below the marks
+    it already loaded.  A repeated start with a finished run's time belongs to
+    that run too.  ``mark`` is only called for a new run.
     """
-    path = f"{checkpoint.rstrip('/')}/_run.json"
+    checkpoint = checkpoint.rstrip("/")
     stamp = to_datetime(run_time).isoformat(sep=" ")
-    text = fs.read_text(spark, path)
+    text = fs.read_text(spark, f"{checkpoint}/_run.json")
     if text:
         saved = json.loads(text)
-        if saved.get("run_time") == stamp:
-            return StreamRun(checkpoint, saved["run_key"], to_datetime(saved["mark"]))
-    run = StreamRun(checkpoint, uuid.uuid4().hex[:12], to_datetime(mark()))
-    fs.mkdirs(spark, checkpoint)
-    fs.write_text(spark, path, json.dumps(
-        {"run_time": stamp, "run_key": run.run_key, "mark": run.mark.isoformat(sep=" ")}))
+        if not saved.get("finished") or saved["run_time"] == stamp:
+            return StreamRun(checkpoint, saved["run_key"], to_datetime(saved["mark"]), saved["run_time"])
+    run = StreamRun(checkpoint, uuid.uuid4().hex[:12], to_datetime(mark()), stamp)
+    _record(spark, run, finished=False)
     return run
+
+
+def finish_run(spark: SparkSession, run: StreamRun) -> None:
+    """Record that everything available to the run was processed."""
+    _record(spark, run, finished=True)
