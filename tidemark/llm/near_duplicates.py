@@ -11,9 +11,10 @@
 4. Each candidate pair is decided on the full shingle sets of both texts.
    Linked classes join a component.  Buckets that still hold several
    components go on with other centres, and more of them, until every pair in a
-   bucket is in one component or has been decided.  So the number of pairs
-   follows the number of documents for any size of group, and no link that
-   shares a bucket is lost.
+   bucket is in one component or has been decided, so no link that shares a
+   bucket is lost.  Before that, the shingles that only one of the remaining
+   classes has are counted.  They bound a class's similarity to every other, and
+   a class that cannot reach the least similarity needs no comparison.
 
 With 32 bands of 4 bins, a pair at the least accepted similarity of 0.75
 shares no bucket about five times in a million.
@@ -45,6 +46,8 @@ BINS = 1 << BIN_BITS
 BAND_ROWS = 4
 # Candidate lists up to this many rows (24 bytes each) are sent to every task.
 SMALL_PAIRS = 250_000
+# Shingles in the sets that a task keeps (8 bytes each).
+MAX_STORED_SHINGLES = 4_000_000
 # How many times more centres a bucket gets in each further round.
 CENTRE_GROWTH = 64
 
@@ -99,12 +102,58 @@ def _digest(found: np.ndarray) -> bytes | None:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
 
 
+class ShingleSets:
+    """The sets a task has met, by digest: centres come up in many pairs."""
+
+    def __init__(self, shingle_size: int):
+        self.shingle_size = shingle_size
+        self.stored: dict[bytes, np.ndarray] = {}
+        self.size = 0
+
+    def of(self, text: bytes, digest: bytes) -> np.ndarray:
+        """The text's set, or an empty one if the digest is another text's: rows may share a key."""
+        found = self.stored.get(digest)
+        if found is None:
+            found = shingle_set(word_hashes().words(text), self.shingle_size)
+            if _digest(found) != digest:
+                return found[:0]
+            if self.size > MAX_STORED_SHINGLES:
+                self.stored.clear()
+                self.size = 0
+            self.stored[digest] = found
+            self.size += len(found)
+        return found
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"))
+
+
+def shared_shingles(docs: DataFrame, about: DataFrame, shingle_size: int) -> DataFrame:
+    """Per class (``node``, ``key``, ``digest``, ``n``): how many of its shingles another of the classes has too."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = ShingleSets(shingle_size)
+        for batch in batches:
+            for start in range(0, len(batch), 64):
+                for row in batch.slice(start, 64).to_pylist():
+                    found = sets.of(row["text"], row["digest"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), row["node"])), pa.array(found.view(np.int64))], names=["node", "shingle"])
+
+    # Rows of the same key and text give the same shingles again, hence the distinct owners.
+    owned = _keyed_texts(docs).join(about, "key").select("node", "digest", "text").mapInArrow(spread, "node long, shingle long")
+    single = owned.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    own = single.groupBy("node").agg(F.count("*").alias("own"))
+    return about.join(own, "node", "left").select("node", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
 def linked_pairs(docs: DataFrame, pairs: DataFrame, n_pairs: int, percent: int, shingle_size: int) -> DataFrame:
     """The candidate pairs whose full sets meet the similarity.
 
     ``pairs``: ``a``, ``b`` and for each side its row key and digest.
     """
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"))
+    texts = _keyed_texts(docs)
     small = n_pairs <= SMALL_PAIRS
 
     def side(name: str) -> DataFrame:
@@ -113,38 +162,19 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, n_pairs: int, percent: int,
             "a", "b", f"digest_{name}", F.col("text").alias(f"text_{name}"))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
+        sets = ShingleSets(shingle_size)
         for batch in batches:
             keep = []
             for start in range(0, len(batch), 64):
                 for row in batch.slice(start, 64).to_pylist():
-                    one = shingle_set(hashes.words(row["text_a"]), shingle_size)
-                    two = shingle_set(hashes.words(row["text_b"]), shingle_size)
+                    one, two = sets.of(row["text_a"], row["digest_a"]), sets.of(row["text_b"], row["digest_b"])
                     both = common(one, two)
-                    keep.append(
-                        100 * both >= percent * (len(one) + len(two) - both)
-                        # Another row may have the same key: only the right texts count.
-                        and _digest(one) == row["digest_a"] and _digest(two) == row["digest_b"])
+                    keep.append(both > 0 and 100 * both >= percent * (len(one) + len(two) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return side("a").join(side("b"), ["a", "b"]).mapInArrow(decide, "a long, b long").distinct()
 
 
-def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Name the component of each member after its smallest neighbour's smallest neighbour.
-
-    Members with equal names are in one component.  The reverse need not hold
-    yet, which costs further comparisons but loses none.
-    """
-    nearest = (
-        links.union(links.select("b", "a")).groupBy(F.col("a").alias("node"))
-        .agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("least")))
-    next_nearest = nearest.select(F.col("node").alias("least"), F.col("least").alias("label"))
-    labels = nearest.join(next_nearest, "least").select("node", "label")
-    return members.drop("component").join(labels, "node", "left").select(
-        "bucket", "node", "n", F.coalesce("label", "node").alias("component"))
-
-
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shingle_size: int = 5,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -166,24 +196,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
         .select(F.monotonically_increasing_id().alias("node"), "digest", "first_id", "one.*"), "classes")
     about = classes.select("node", F.col("row_key").alias("key"), "digest", F.col("n_shingles").alias("n"))
 
-    members = classes.select(F.explode("buckets").alias("bucket"), "node", F.col("n_shingles").alias("n"))
+    members = classes.select(F.explode("buckets").alias("bucket"), "node", F.col("n_shingles").alias("n"),
+                             F.col("n_shingles").alias("shared"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    active = stored(members.join(shared, "bucket").select("bucket", "node", "n", F.col("node").alias("component")), "members-0")
+    active = stored(members.join(shared, "bucket").withColumn("component", F.col("node")), "members-0")
     links: list[DataFrame] = []
+    found = classes.select("node", F.col("node").alias("component"))
     tested: list[DataFrame] = []
     centres_per_bucket = 1
     while not active.isEmpty():
         step = len(tested)
         centre_class = F.pmod(F.xxhash64("node"), F.lit(centres_per_bucket)).alias("centre_class")
+        # Each bucket has centres of its own, so a class meets many and is soon linked to its group.
         centres = active.groupBy("bucket", centre_class).agg(
-            F.min(F.struct("node", "n", "component")).alias("c")).select(
-            "bucket", F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n"),
+            F.min(F.struct(F.xxhash64("node", "bucket"), "node", "n", "shared", "component")).alias("c")).select(
+            "bucket", F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n"), F.col("c.shared").alias("centre_shared"),
             F.col("c.component").alias("centre_component"))
-        # Sets whose sizes differ by more than the similarity allows cannot be linked.
+        # The most that two sets can have in common, given their sizes and the shingles that only they have.
+        most = F.least("shared", "centre_shared")
         pairs = (
             active.join(centres, "bucket")
             .where(F.col("component") != F.col("centre_component"))
-            .where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
+            .where(100 * most >= percent * (F.col("n") + F.col("centre_n") - most))
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
             .distinct()
         )
@@ -194,20 +228,25 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
                 F.col("node").alias(name), F.col("key").alias(f"key_{name}"), F.col("digest").alias(f"digest_{name}")), name)
         pairs = stored(pairs, f"pairs-{step}")
         tested.append(pairs.select("a", "b"))
-        if n_pairs := pairs.count():
-            links.append(stored(linked_pairs(docs, pairs, n_pairs, percent, shingle_size), f"links-{step}"))
         # Centres have met every member of their bucket.
         rest = active.join(centres.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-        if links:
-            rest = _relabelled(rest, reduce(DataFrame.union, links))
+        if n_pairs := pairs.count():
+            new_links = stored(linked_pairs(docs, pairs, n_pairs, percent, shingle_size), f"links-{step}")
+            if not new_links.isEmpty():
+                links.append(new_links)
+                found = components(spark, reduce(DataFrame.union, links))
+                rest = rest.drop("component").join(found, "node", "left").select(
+                    "bucket", "node", "n", "shared", F.coalesce("component", "node").alias("component"))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
         centres_per_bucket *= CENTRE_GROWTH
         active = stored(rest.join(mixed.select("bucket"), "bucket"), f"members-{step + 1}")
+        if step == 0 and not active.isEmpty():
+            remaining = about.join(active.select("node").distinct(), "node", "left_semi")
+            active = stored(
+                active.drop("shared").join(shared_shingles(docs, remaining, shingle_size), "node")
+                .where(100 * F.col("shared") >= percent * F.col("n"))
+                .select("bucket", "node", "n", "shared", "component"), "members-bounded")
 
-    if links:
-        found = components(spark, reduce(DataFrame.union, links))
-    else:
-        found = classes.select("node", F.col("node").alias("component"))
     labelled = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (
