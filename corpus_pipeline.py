@@ -7,7 +7,6 @@ keeps, with all their columns; the last returns packed sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, language, near_duplicates, packing
 from tidemark.llm.encoding import tokenizer_path
@@ -22,9 +21,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(spark, docs)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    return near_duplicates.keep_first(spark, docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -125,6 +125,15 @@ def test_near_duplicates_accept_missing_ids_and_empty_tables(spark, docs, texts)
     assert near_duplicates.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_one_document_of_a_group_stays_and_shared_ids_lose_no_other_text(spark):
+    copied, other = " ".join(made_up_words(31, 40)), " ".join(made_up_words(32, 40))
+    rows = [(1, copied, "x"), (2, copied, None), (2, other, "x"), (3, None, "x"), (None, copied, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped_row string")
+    kept = near_duplicates.keep_first(spark, docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[3]}
+
+
 def test_benchmark_items_are_found_and_clean_documents_left(spark):
     item = made_up_words(11, 30)
     changed = item[:]
@@ -210,5 +219,3 @@ def test_likelihood_prefers_words_in_their_order(spark):
     assert found[1000]["log_likelihood"] > found[1001]["log_likelihood"] + 30
     assert found[1002]["n_words"] == 0 and found[1003]["mean_log_likelihood"] is None
     assert pseudo_likelihood.score_documents(spark, docs.limit(0)).count() == 0
-
-

@@ -180,7 +180,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (smallest id
-    reachable over links) and ``kept`` (the document that stands for its group).
+    reachable over links), ``kept`` (the document that stands for its group) and
+    ``row_key`` (hash of the id and the text).
     """
     root = new_workspace(spark, "near-duplicates")
 
@@ -251,6 +252,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
     first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (
         rows.join(labelled.join(first, "component").select("digest", "component_id"), "digest", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_key")
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "row_key")
     )
+
+
+def keep_first(spark: SparkSession, docs: DataFrame, percent: int = 75, shingle_size: int = 5,
+               id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The document with the smallest id of each group, with all its columns.
+
+    Rows are told apart by id and text, so a text whose id another text shares
+    is judged on its own.  Rows of a group that share the smallest id all stay.
+    """
+    groups = near_duplicates(spark, docs, percent, shingle_size, id_column, text_column)
+    dropped = groups.where("not kept").select(F.col("row_key").alias("dropped_row"))
+    row_key = F.xxhash64(docs[id_column], docs[text_column].cast("string"))
+    return docs.join(dropped, row_key == dropped["dropped_row"], "left_anti")
