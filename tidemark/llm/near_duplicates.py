@@ -47,7 +47,7 @@ BAND_ROWS = 4
 # Candidate lists up to this many rows (24 bytes each) are sent to every task.
 SMALL_PAIRS = 250_000
 # Shingles in the sets that a task keeps (8 bytes each).
-MAX_STORED_SHINGLES = 4_000_000
+MAX_STORED_SHINGLES = 1_000_000
 # How many times more centres a bucket gets in each further round.
 CENTRE_GROWTH = 64
 

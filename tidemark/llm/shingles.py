@@ -13,7 +13,7 @@ import numpy as np
 import xxhash
 
 # Stored word hashes per worker; the store starts afresh when it is full.
-MAX_WORDS = 500_000
+MAX_WORDS = 100_000
 
 _MULTIPLIERS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
