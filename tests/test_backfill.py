@@ -61,3 +61,17 @@ def test_backfill_with_a_repeated_key_loads_until_the_repeat(spark):
     assert all(r.status == "loaded" for r in results[:-1])
     assert rows_of(warehouse.read_target(contract).select("order_line_id").collect()) == rows_of(
         source.select("order_line_id").collect())
+
+
+def test_backfill_reads_its_source_once(spark):
+    landing, contract, source = lines(spark)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    warehouse = landing.warehouse("backfill-once", with_state=False)
+    backfill(warehouse, contract, source.mapInArrow(counted, source.schema), RUN_1)
+    assert reads.value == source.count() == warehouse.read_target(contract).count()

@@ -1,7 +1,11 @@
+from collections import Counter
+
 from conftest import data_dir, odd_dir
 from tidemark.catalog import DeclaredColumn, TableContract
+from tidemark.jobs.common import Landing
 from tidemark.jobs.constraints import constraint_violations
 from tidemark.operators.constraints import violation_counts
+from tidemark.operators.projection import project
 
 
 def _contract():
@@ -46,3 +50,21 @@ def test_constraint_violations_runs_on_catalog(spark):
         assert rules <= {"not_null", "too_long", "out_of_range", "unparseable", "duplicate_key"}
         assert all(r.violating_rows > 0 for r in rows)
         assert any(r.table_name == "account" for r in rows)
+
+
+def test_null_and_key_counts_of_whole_tables_by_value(spark):
+    landing = Landing(spark, odd_dir())
+    want, got = {}, {}
+    for c in landing.sources.existing(landing.catalog):
+        table = project(landing.read(c), c)
+        rows = [r.asDict() for r in table.collect()]
+        for column in c.columns:
+            if column.required and (n := sum(r[column.name] is None for r in rows)):
+                want[c.table_name, "not_null", column.name] = n
+        keys = Counter(tuple(r[k] for k in c.primary_keys) for r in rows)
+        if n := sum(n for n in keys.values() if n > 1):
+            want[c.table_name, "duplicate_key", None] = n
+        got |= {(c.table_name, r.rule, r.column_name): r.violating_rows for r in violation_counts(table, c).collect()
+                if r.rule in ("not_null", "duplicate_key")}
+    assert want
+    assert got == want

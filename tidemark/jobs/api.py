@@ -26,10 +26,11 @@ from tidemark.sources.api_pages import RECORD_POSITION, page_records
 SOURCE, TABLE = "crm", "account"
 
 
-def _records(landing: Landing) -> tuple[DataFrame, TableContract]:
+def _records(landing: Landing, fields: list[str] | None = None) -> tuple[DataFrame, TableContract]:
+    """The records with ``fields``, by default those the contract declares."""
     contract = landing.contract(SOURCE, TABLE)
     pages = landing.sources.read_file(landing.sources.pages_name(contract))
-    return page_records(pages), contract
+    return page_records(pages, fields or [c.name for c in contract.columns]), contract
 
 
 def contract_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ FROM account
 
 def text_mark_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record date texts parsed as ISO 8601 instants and converted to UTC."""
-    records, _ = _records(Landing(spark, data_dir))
+    records, _ = _records(Landing(spark, data_dir), ["Id", "LastModifiedDate", "CreatedDate"])
     return records.select(
         *RECORD_POSITION,
         "Id",
@@ -149,7 +150,7 @@ def api_pages_ingest(spark: SparkSession, data_dir: str, run_time: str = RUN_TIM
     """
     landing = Landing(spark, data_dir)
     contract = landing.contract(SOURCE, TABLE)
-    records = landing.read(contract)
+    records = landing.read(contract, [c.name for c in contract.columns])
     return extract(records, contract, landing.stored_mark(SOURCE, TABLE), run_time)
 
 
@@ -173,7 +174,7 @@ def api_accounts_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TI
     """
     landing = Landing(spark, data_dir)
     contract = landing.contract(SOURCE, TABLE)
-    records = landing.read(contract)
+    records = landing.read(contract, [c.name for c in contract.columns])
     w = landing.stored_mark(SOURCE, TABLE)
     delta = project(past_mark(records, contract, w), contract)
     rules = row_rules(delta, contract)

@@ -41,8 +41,8 @@ class Landing:
     def contract(self, source_system: str, table_name: str) -> TableContract:
         return self.catalog.contract(source_system, table_name)
 
-    def read(self, contract: TableContract) -> DataFrame:
-        return self.sources.read(contract)
+    def read(self, contract: TableContract, columns: list[str] | None = None) -> DataFrame:
+        return self.sources.read(contract, columns)
 
     def catalog_frame(self) -> DataFrame:
         return self.sources.read_file("catalog_columns")

@@ -25,7 +25,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = catalog_marks(landing)
     frames = []
     for c in landing.sources.existing(landing.catalog):
-        delta = project(past_mark(landing.read(c), c, marks[(c.source_system, c.table_name)]), c)
+        rows = landing.read(c, [column.name for column in c.columns])
+        delta = project(past_mark(rows, c, marks[(c.source_system, c.table_name)]), c)
         frames.append(
             violation_counts(delta, c).select(
                 F.lit(c.source_system).alias("source_system"), F.lit(c.table_name).alias("table_name"),

@@ -146,7 +146,7 @@ def missed_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = catalog_marks(landing)
     frames = []
     for c in landing.sources.existing(landing.catalog):
-        df = landing.read(c)
+        df = landing.read(c, [c.marking_column])
         m = mark_value(df, c)
         w = ntz(marks[(c.source_system, c.table_name)])
         frames.append(
@@ -171,7 +171,7 @@ def key_uniqueness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     frames = []
     for c in landing.sources.existing(landing.catalog):
-        df = landing.read(c)
+        df = landing.read(c, c.primary_keys)
         keys = c.primary_keys
         per_key = df.select(*[source_column(df, k).alias(k) for k in keys]).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"))

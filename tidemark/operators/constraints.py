@@ -96,13 +96,18 @@ def violation_counts(df: DataFrame, contract: TableContract) -> DataFrame:
 
     Columns: ``rule``, ``column_name``, ``violating_rows``.  For
     ``duplicate_key`` the column is null and the count is every row that
-    shares a repeated key.
+    shares a repeated key.  The row rules take one pass that shuffles nothing
+    but counts; the key rule reads the key columns alone.
     """
     rules = row_rules(df, contract)
+    # One row of counts, turned into a row per rule.
+    found = [F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column_name).alias("column_name"),
+                      F.col(f"`{r.rule}:{r.column_name}`").alias("violating_rows")) for r in rules]
+    none = F.array().cast("array<struct<rule:string,column_name:string,violating_rows:bigint>>")
     per_row = (
-        df.select(F.explode(broken_rules(rules)).alias("v"))
-        .groupBy("v.rule", "v.column_name")
-        .agg(F.count(F.lit(1)).alias("violating_rows"))
+        df.agg(F.count(F.lit(1)).alias("rows"), *rule_counts(df, rules))
+        .select(F.inline(F.array(*found) if found else none))
+        .where("violating_rows > 0")
     )
     keys = contract.primary_keys
     if not keys:

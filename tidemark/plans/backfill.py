@@ -9,11 +9,12 @@ stored mark: completed slices are never reloaded.
 
 The work does not grow with the number of slices:
 
-1. one aggregate over the pending rows gives every slice's row count,
-   greatest mark and broken-rule counts (a few rows per day of data);
-2. keys are checked once over the whole remaining range plus the target,
-   and only if some key repeats is the first failing slice located;
-3. one write stages every slice at once, range-partitioned by time so each
+1. the pending rows are read once and staged, each with its slice and the
+   rules it breaks, so that every later step sees the same rows;
+2. one aggregate over the staged rows gives every slice's row count, greatest
+   mark and broken-rule counts (a few rows per day of data), and keys are
+   checked once over the whole range plus the target;
+3. one write lays out every slice at once, range-partitioned by time so each
    slice is a few files;
 4. each slice then commits by one folder rename and one state row.
 
@@ -34,13 +35,15 @@ from tidemark import fs
 from tidemark.catalog import RUN_STAMP, TableContract
 from tidemark.functions.timestamps import EPOCH, ntz, to_datetime
 from tidemark.functions.types import cast_to
-from tidemark.operators.constraints import repeated_keys, row_rules, rule_counts
+from tidemark.operators.constraints import repeated_keys, row_rules
 from tidemark.operators.projection import cast_columns, mark_value, past_mark, source_column
 from tidemark.plans.load import LoadResult, new_load_id, starting_mark
 from tidemark.sinks.warehouse import Warehouse
 
-# Name of the staging partition column that holds each row's slice.
+# Staging columns: each row's slice, its comparable mark and the rules it breaks.
 SLICE = "backfill_slice"
+MARK = "backfill_mark"
+BROKEN = "backfill_broken_rules"
 
 
 def slice_origin(source: DataFrame, contract: TableContract) -> dt.datetime | None:
@@ -56,41 +59,47 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
              slice_days: int = 1) -> list[LoadResult]:
     run_time = to_datetime(run_time)
     w = starting_mark(warehouse, contract, run_time)
-    origin = slice_origin(source, contract)
+    # Daily slices are calendar days wherever they are counted from.
+    origin = to_datetime(EPOCH) if slice_days == 1 else slice_origin(source, contract)
     if origin is None:
         return []
     pending = past_mark(source, contract, w)
-    width_us = slice_days * 86_400_000_000
-    micros = F.timestamp_diff("MICROSECOND", ntz(origin), mark_value(pending, contract))
-    slice_of = ((micros - 1) / width_us).cast("long")
+    mark = mark_value(pending, contract)
+    micros = F.timestamp_diff("MICROSECOND", ntz(origin), mark)
+    slice_of = F.call_function("div", micros - 1, F.lit(slice_days * 86_400_000_000))
 
-    keys = contract.primary_keys
-    repeat = first_repeat(warehouse, contract, pending, slice_of) if keys else None
+    rules = [(f"{r.rule}:{r.column_name}", r.broken) for r in row_rules(pending, contract)]
+    broken = F.array_compact(F.array(F.lit(None).cast("string"), *[F.when(b, F.lit(name)) for name, b in rules]))
+    load_key = new_load_id(run_time)
+    delta_path = warehouse.staging_path(contract, f"{load_key}.delta")
+    staged = pending.select(*cast_columns(pending, contract), ntz(run_time).alias(RUN_STAMP),
+                            slice_of.alias(SLICE), mark.alias(MARK), broken.alias(BROKEN))
+    staged.write.mode("errorifexists").parquet(delta_path)
+    delta = warehouse.spark.read.schema(staged.schema).parquet(delta_path)
 
-    rules = row_rules(pending, contract)
     stats = (
-        pending.groupBy(slice_of.alias(SLICE))
-        .agg(F.count(F.lit(1)).alias("rows"), F.max(mark_value(pending, contract)).alias("max_mark"),
-             *rule_counts(pending, rules))
+        delta.groupBy(SLICE)
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(MARK).alias("max_mark"),
+             *[F.count_if(F.array_contains(BROKEN, name)).alias(name) for name, _ in rules])
         .orderBy(SLICE)
         .collect()
     )
-    # Slices from the first failing one on can never commit, so they are not staged.
-    bad = [row[SLICE] for row in stats if any(row[f"{r.rule}:{r.column_name}"] for r in rules)]
+    keys = contract.primary_keys
+    repeat = first_repeat(warehouse, contract, delta, F.col(SLICE)) if keys and stats else None
+    # Slices from the first failing one on can never commit, so they are not written again.
+    bad = [row[SLICE] for row in stats if any(row[name] for name, _ in rules)]
     if repeat is not None:
         bad.append(repeat[0])
-    stop = min(bad) if bad else None
-    load_key = new_load_id(run_time)
+    committable = delta.where(F.col(SLICE) < min(bad)) if bad else delta
     staging = warehouse.staging_path(contract, f"{load_key}.slices")
-    committable = pending if stop is None else pending.where(slice_of < F.lit(stop))
-    staged = committable.select(*cast_columns(committable, contract), ntz(run_time).alias(RUN_STAMP),
-                                slice_of.alias(SLICE))
     # Range-partitioned by (slice, mark, key): each write task holds a
     # contiguous stretch of time, so a slice is a few files however many
     # slices there are, and the key splits a mark value shared by many rows.
+    # Files are ordered by key, so later key checks can skip row groups.
     (
-        staged.repartitionByRange(SLICE, contract.mark.name, *keys)
-        .sortWithinPartitions(SLICE, contract.mark.name)
+        committable.drop(MARK, BROKEN)
+        .repartitionByRange(SLICE, contract.mark.name, *keys)
+        .sortWithinPartitions(SLICE, *(keys or [contract.mark.name]))
         .write.partitionBy(SLICE)
         .mode("errorifexists")
         .parquet(staging)
@@ -100,8 +109,7 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
     destination = warehouse.target_path(contract)
     for row in stats:
         k = row[SLICE]
-        violations = {f"{r.rule}:{r.column_name}": int(row[f"{r.rule}:{r.column_name}"] or 0) for r in rules}
-        violations = {name: n for name, n in violations.items() if n}
+        violations = {name: int(row[name]) for name, _ in rules if row[name]}
         if repeat is not None and k >= repeat[0]:
             violations["duplicate_key:"] = repeat[1]
         if violations:
@@ -123,6 +131,7 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
                                   load_id=load_id, destination_uri=destination))
         w = new_mark
     fs.delete_own(warehouse.spark, staging)
+    fs.delete_own(warehouse.spark, delta_path)
     return results
 
 

@@ -45,12 +45,15 @@ class SourceTables:
     def exists(self, contract: TableContract) -> bool:
         return self.has_file(self.table_name(contract)) or self.has_file(self.pages_name(contract))
 
-    def read(self, contract: TableContract) -> DataFrame:
-        """All rows of a source table, as stored."""
+    def read(self, contract: TableContract, columns: list[str] | None = None) -> DataFrame:
+        """All rows of a source table, as stored.
+
+        Name the ``columns`` needed where few are: of a paged source no others are shuffled.
+        """
         if self.has_file(self.table_name(contract)):
             return self.read_file(self.table_name(contract))
         if self.has_file(self.pages_name(contract)):
-            return records_only(self.read_file(self.pages_name(contract)))
+            return records_only(self.read_file(self.pages_name(contract)), columns)
         raise FileNotFoundError(f"no source for {contract.qualified_name} under {self.root}")
 
     def catalog(self) -> Catalog:
