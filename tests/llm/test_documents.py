@@ -172,6 +172,24 @@ def test_language_is_told_by_words_and_by_letters_of_unseen_words(spark):
     assert {r["lang_pred"] for r in language.predict(docs, nothing, keep=[]).collect()} == {"und"}
 
 
+def test_a_small_language_is_learned_beside_a_large_one(spark):
+    # Made-up languages: one row in 400 is in the small one, which has words and letters of its own.
+    rng = random.Random(4)
+
+    def text(letters):
+        return " ".join("".join(rng.choices(letters, k=rng.randint(3, 6))) for _ in range(20))
+
+    rows = [("large", text("abcdefgh")) for _ in range(3990)] + [("small", text("стуф")) for _ in range(10)]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    model = language.train(labelled, max_rows=60, max_words=40, max_grams=40)
+    assert model.languages == ["large", "small"]
+    docs = spark.createDataFrame([(text("стуф"),) for _ in range(20)], "text string")
+    assert {r["lang_pred"] for r in language.predict(docs, model, keep=[]).collect()} == {"small"}
+    assert language.keep_identified(docs, model).count() == 20
+    shares = language.sampled_shares({"a": 10, "b": 1000, "c": 100_000}, 500)
+    assert shares["a"] == 1 and 1000 * shares["b"] == pytest.approx(100_000 * shares["c"]) == pytest.approx(245)
+
+
 def test_shards_share_slots_evenly_and_few_move():
     names = [f"s{k}" for k in range(10)]
     before = placement.lookup_table(names, 1009)

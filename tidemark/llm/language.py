@@ -6,10 +6,12 @@ any n-gram is known decides.  A text's language is the one with the highest
 sum over all its words, and its score is that language's share of the
 likelihood (0 to 1), every language being equally likely beforehand.
 
-Word counts come from a sample of labelled rows of bounded size
-(``max_rows``), spread over the whole table by a hash.  The model then holds
-at most ``max_words`` words and ``max_grams`` n-grams, the most frequent ones,
-so it can be sent to every task.
+Word counts come from a random sample of labelled rows, drawn per language:
+``max_rows`` are shared out evenly, and what a small language leaves over goes
+to the larger ones.  No language gets fewer than ``LEAST_ROWS``, unless it has
+fewer.  The model then holds at most ``max_words`` words and ``max_grams``
+n-grams, the most frequent ones of every language in turn, so it can be sent to
+every task.
 
 Defined cases: a null text or one without a letter is ``und`` with score 0, as
 is every text when nothing was learned; ties go to the first language in
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +35,8 @@ from tidemark.session import new_workspace
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
+# Rows that are learned from in every language that has them, however many languages there are.
+LEAST_ROWS = 30
 # Scored words that a worker keeps.
 MAX_STORED = 300_000
 
@@ -142,22 +146,33 @@ def _count_units(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("language", "kind", "unit").agg(F.sum("n").alias("n"))
 
 
+def sampled_shares(rows: dict[str, int], max_rows: int) -> dict[str, float]:
+    """Share of each language's rows to learn from, given how many it has."""
+    shares, left = {}, float(max_rows)
+    for at, (language, n) in enumerate(sorted(rows.items(), key=lambda item: item[1])):
+        taken = min(n, max(LEAST_ROWS, left / (len(rows) - at)))
+        shares[language] = taken / n
+        left -= taken
+    return shares
+
+
 def train(labelled: DataFrame, max_rows: int = 6_000, max_words: int = 60_000, max_grams: int = 60_000,
           text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Learn from labelled rows; rows without text or language are left out."""
     rows = labelled.select(F.col(language_column).cast("string").alias("language"),
                            F.col(text_column).cast("string").alias("text")).where("language is not null and text is not null")
-    n_rows = rows.count()
-    if n_rows > max_rows:
-        rows = rows.sample(fraction=max_rows / n_rows, seed=17)
+    shares = sampled_shares({r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}, max_rows)
+    if any(share < 1 for share in shares.values()):
+        rows = rows.sampleBy("language", shares, seed=17)
     spark = labelled.sparkSession
     path = new_workspace(spark, "language-units")
     _count_units(rows.repartition(spark.sparkContext.defaultParallelism)).write.parquet(path)
-    units = spark.read.parquet(path).groupBy("kind", "unit").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by_language"))
+    own = Window.partitionBy("language", F.col("kind") > 0).orderBy(F.desc("n"), "unit")
+    units = spark.read.parquet(path).withColumn("rank", F.row_number().over(own)).groupBy("kind", "unit").agg(
+        F.min("rank").alias("rank"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by_language"))
 
     def most_frequent(condition: str, limit: int) -> dict[str, dict[str, int]]:
-        top = units.where(condition).orderBy(F.desc("total"), "unit").limit(limit)
+        top = units.where(condition).orderBy("rank", "unit").limit(limit)
         return {r["unit"]: r["by_language"] for r in top.collect()}
 
     words, grams = most_frequent("kind = 0", max_words), most_frequent("kind > 0", max_grams)
