@@ -233,7 +233,18 @@ def test_likelihood_prefers_words_in_their_order(spark):
     test = chain(300)
     rows += [(1000, " ".join(test)), (1001, " ".join(rng.sample(test, 300))), (1002, None), (1003, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r["doc_id"]: r for r in pseudo_likelihood.score_documents(spark, docs).collect()}
+    found = {r["doc_id"]: r for r in pseudo_likelihood.score_documents(spark, docs, tokenizer_path("byte_bpe_50k.json")).collect()}
     assert found[1000]["log_likelihood"] > found[1001]["log_likelihood"] + 30
-    assert found[1002]["n_words"] == 0 and found[1003]["mean_log_likelihood"] is None
-    assert pseudo_likelihood.score_documents(spark, docs.limit(0)).count() == 0
+    assert found[1002]["n_tokens"] == 0 and found[1003]["mean_log_likelihood"] is None
+    assert pseudo_likelihood.score_documents(spark, docs.limit(0), tokenizer_path("byte_bpe_50k.json")).count() == 0
+
+
+def test_likelihood_tells_rare_words_apart(spark):
+    # Made-up text: over 1,000 common words, and two rarer ones that often stand together.
+    common = [f"{a}{b}" for a in made_up_words(41, 50) for b in made_up_words(42, 30)]
+    rows = [(k, " ".join(common)) for k in range(100)]
+    rows += [(100 + k, "quartz violin " * 20) for k in range(3)] + [(200, "quartz violin " * 20), (201, "walrus pepper " * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_documents(
+        spark, docs, tokenizer_path("byte_bpe_50k.json")).collect()}
+    assert found[200] > found[201] + 0.5

@@ -74,4 +74,5 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model trained on all of them."""
-    return pseudo_likelihood.score_documents(spark, read_table(spark, data_dir, "documents"))
+    return pseudo_likelihood.score_documents(
+        spark, read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))

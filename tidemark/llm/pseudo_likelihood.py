@@ -1,26 +1,25 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network sees two words on either side of a hidden word and predicts it:
-context embeddings, one hidden layer, then the word's class and the word within
-its class.  A document's score is the sum of the log-probabilities of all its
-words, each predicted from both sides.
-
-The vocabulary is the most frequent words of the whole corpus.  Training is
-data-parallel: every partition trains a copy in numpy on one in seven words of
-each of its documents, and the copies are averaged in groups on the executors.
-What is gathered therefore grows with the corpus, while no task or driver holds
-more than ``MERGE`` copies.  A word outside the vocabulary is predicted as
-such, and then shares that probability with all other unknown words.
-
-Defined cases: a document without words has 0 words, a sum of 0 and a null
+A small network sees two tokens on either side of a hidden token and predicts
+it: context embeddings, one hidden layer, then the token's class and the token
+within its class.  A document's score is the sum of the log-probabilities of
+all its tokens, each predicted from both sides.
+
+Tokens are those of a tokenizer file that can write any text, so each has a
+probability and a context of its own.  Training is data-parallel: copies of the
+network are trained in numpy on parts of the corpus, on one in seven tokens of
+each document, and averaged in groups on the executors.  There is about
+a copy for every ``COPY_TOKENS`` tokens, so what is gathered grows with the corpus, while
+no task or driver holds more than ``MERGE`` slices of copies or one network.
+
+Defined cases: a document without text has 0 tokens, a sum of 0 and a null
 mean; repeated rows are trained on and scored once each; an empty table gives
 an empty result; columns other than the id and the text are ignored.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,44 +29,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.encoding import texts_of
+from tidemark.llm.encoding import encoder_of, texts_of
 from tidemark.session import new_workspace
 
-CLASSES = 32
-PER_CLASS = 32
 HIDDEN = 32
 SIDES = (-2, -1, 1, 2)
-UNKNOWN, OUTSIDE = 0, 1  # the first two tokens: other words, and places beyond a text's ends
 TRAIN_EVERY = 7
-STEP = 2048
+STEP = 8192
 RATE = 0.1
+# Squared gradient that a weight starts with: about that of one token in a step.
+FIRST_SQUARE = 1e-7
+COPY_TOKENS = 8_000_000
+# A small corpus gets more copies, one for each core, if each has at least this many tokens.
+LEAST_TOKENS = 1_000_000
 MERGE = 64
-
-_WORD = re.compile(r"\w+|[^\w\s]")
-
-
-def words_of(text: str | None) -> list[str]:
-    """Words and marks, in lower case."""
-    return _WORD.findall(text.lower()) if text else []
+# Weights in one row, so that copies are averaged slice by slice.
+SLICE = 1 << 18
 
 
 class Network:
-    """The network's weights, with training and scoring."""
-
-    SHAPES = {"context": (len(SIDES), CLASSES * PER_CLASS, HIDDEN), "hidden": (HIDDEN,), "to_class": (HIDDEN, CLASSES),
-              "class_bias": (CLASSES,), "to_word": (CLASSES, HIDDEN, PER_CLASS), "word_bias": (CLASSES, PER_CLASS)}
-
-    def __init__(self, packed: bytes | None = None):
-        sizes = [int(np.prod(shape)) for shape in self.SHAPES.values()]
+    """The network's weights, with training and scoring.
+
+    Token ids are below ``n_tokens``; ``n_tokens`` itself stands for places
+    beyond a text's ends.
+    """
+
+    def __init__(self, n_tokens: int, packed: bytes | None = None):
+        self.per_class = math.isqrt(n_tokens - 1) + 1
+        classes = -(-n_tokens // self.per_class)
+        shapes = {"context": (len(SIDES), n_tokens + 1, HIDDEN), "hidden": (HIDDEN,), "to_class": (HIDDEN, classes),
+                  "class_bias": (classes,), "to_word": (classes, HIDDEN, self.per_class), "word_bias": (classes, self.per_class)}
+        sizes = [math.prod(shape) for shape in shapes.values()]
         if packed is None:
-            flat = np.random.default_rng(1).normal(0, 0.1, sum(sizes)).astype(np.float32)
+            self.flat = np.random.default_rng(1).standard_normal(sum(sizes), np.float32) * np.float32(0.1)
         else:
-            flat = np.frombuffer(packed, np.float32).copy()
-        self.flat = flat
-        self.squares = np.full_like(flat, 1e-3)
+            self.flat = np.frombuffer(packed, np.float32)
         ends = np.cumsum(sizes)
-        self.at = {name: slice(end - size, end) for name, size, end in zip(self.SHAPES, sizes, ends)}
-        self.w = {name: flat[self.at[name]].reshape(shape) for name, shape in self.SHAPES.items()}
+        self.at = {name: (slice(end - size, end), shape) for (name, shape), size, end in zip(shapes.items(), sizes, ends)}
+        self.w = self._named(self.flat)
+        self.squares: dict[str, np.ndarray] = {}
+
+    def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: flat[place].reshape(shape) for name, (place, shape) in self.at.items()}
 
     def _hidden(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         total = self.w["hidden"] + self.w["context"][0][tokens[places + SIDES[0]]]
@@ -77,159 +80,171 @@ class Network:
 
     def log_probabilities(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of the token at each place, from the tokens around it."""
+        order = np.argsort(tokens[places], kind="stable")
+        places = places[order]
         hidden = self._hidden(tokens, places)
-        classes, words = np.divmod(tokens[places], PER_CLASS)
-        found = _log_softmax(hidden @ self.w["to_class"] + self.w["class_bias"])[np.arange(len(places)), classes]
-        for one, own in _by_class(classes):
-            inner = _log_softmax(hidden[own] @ self.w["to_word"][one] + self.w["word_bias"][one])
-            found[own] += inner[np.arange(len(own)), words[own]]
-        return found
+        classes, words = np.divmod(tokens[places], self.per_class)
+        found = _log_shares(hidden @ self.w["to_class"] + self.w["class_bias"], classes)
+        for one, own in _runs(classes):
+            found[own] += _log_shares(hidden[own] @ self.w["to_word"][one] + self.w["word_bias"][one], words[own])
+        in_place = np.empty_like(found)
+        in_place[order] = found
+        return in_place
 
     def train(self, tokens: np.ndarray, places: np.ndarray) -> None:
         """One gradient step on the tokens at the given places."""
+        places = places[np.argsort(tokens[places], kind="stable")]
         hidden = self._hidden(tokens, places)
-        classes, words = np.divmod(tokens[places], PER_CLASS)
-        gradient = {name: np.zeros(shape, np.float32) for name, shape in self.SHAPES.items()}
-        error = np.exp(_log_softmax(hidden @ self.w["to_class"] + self.w["class_bias"]))
-        error[np.arange(len(places)), classes] -= 1
-        gradient["to_class"], gradient["class_bias"] = hidden.T @ error, error.sum(axis=0)
+        classes, words = np.divmod(tokens[places], self.per_class)
+        error = _errors(hidden @ self.w["to_class"] + self.w["class_bias"], classes, len(places))
         back = error @ self.w["to_class"].T
-        for one, own in _by_class(classes):
-            error = np.exp(_log_softmax(hidden[own] @ self.w["to_word"][one] + self.w["word_bias"][one]))
-            error[np.arange(len(own)), words[own]] -= 1
-            gradient["to_word"][one], gradient["word_bias"][one] = hidden[own].T @ error, error.sum(axis=0)
+        self._move("to_class", ..., hidden.T @ error)
+        self._move("class_bias", ..., error.sum(axis=0))
+        for one, own in _runs(classes):
+            error = _errors(hidden[own] @ self.w["to_word"][one] + self.w["word_bias"][one], words[own], len(places))
             back[own] += error @ self.w["to_word"][one].T
+            self._move("to_word", one, hidden[own].T @ error)
+            self._move("word_bias", one, error.sum(axis=0))
         back *= 1 - hidden * hidden
-        gradient["hidden"] = back.sum(axis=0)
+        self._move("hidden", ..., back.sum(axis=0))
         for k, side in enumerate(SIDES):
-            np.add.at(gradient["context"][k], tokens[places + side], back)
-        flat = np.concatenate([gradient[name].ravel() for name in self.SHAPES]) / len(places)
-        self.squares += flat * flat
-        self.flat -= RATE * flat / np.sqrt(self.squares)
+            near = tokens[places + side]
+            order = np.argsort(near, kind="stable")
+            near = near[order]
+            starts = np.flatnonzero(np.append(True, near[1:] != near[:-1]))
+            self._move("context", (k, near[starts]), np.add.reduceat(back[order], starts, axis=0))
+
+    def _move(self, name: str, rows, gradient: np.ndarray) -> None:
+        """Move some rows of a weight against their gradient, less the more they have moved."""
+        if not self.squares:
+            self.squares = self._named(np.full_like(self.flat, FIRST_SQUARE))
+        squares = self.squares[name][rows] + gradient * gradient
+        self.squares[name][rows] = squares
+        self.w[name][rows] -= RATE * gradient / np.sqrt(squares)
+
+
+def _log_shares(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of the chosen column in each row."""
+    values -= values.max(axis=1, keepdims=True)
+    picked = values[np.arange(len(values)), chosen]
+    return picked - np.log(np.exp(values, out=values).sum(axis=1))
 
 
-def _log_softmax(values: np.ndarray) -> np.ndarray:
+def _errors(values: np.ndarray, chosen: np.ndarray, n: int) -> np.ndarray:
+    """Gradient of the mean loss over ``n`` places by the values before the softmax."""
     values -= values.max(axis=1, keepdims=True)
-    return values - np.log(np.exp(values).sum(axis=1, keepdims=True))
+    np.exp(values, out=values)
+    values /= values.sum(axis=1, keepdims=True)
+    values[np.arange(len(values)), chosen] -= 1
+    values /= n
+    return values
 
 
-def _by_class(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(classes.astype(np.uint8), kind="stable")
-    ends = np.cumsum(np.bincount(classes, minlength=CLASSES))
-    for one, (start, end) in enumerate(zip(np.append(0, ends[:-1]), ends)):
-        if end > start:
-            yield one, order[start:end]
+def _runs(classes: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each class in a sorted array, with its places."""
+    starts = np.flatnonzero(np.append(True, classes[1:] != classes[:-1])).tolist() if len(classes) else []
+    for start, end in zip(starts, [*starts[1:], len(classes)]):
+        yield int(classes[start]), slice(start, end)
 
 
-def _joined(texts: list[str | None], vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of several texts with gaps between them, the places of their words, and each text's word count."""
-    tokens = [OUTSIDE, OUTSIDE]
-    counts = np.zeros(len(texts), np.int64)
-    for k, text in enumerate(texts):
-        words = words_of(text)
-        counts[k] = len(words)
-        tokens += [vocabulary.get(word, UNKNOWN) for word in words]
-        tokens += (OUTSIDE, OUTSIDE)
-    joined = np.array(tokens, np.int64)
-    return joined, np.flatnonzero(joined != OUTSIDE), counts
+def _joined(texts: list[bytes], n_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of several texts with gaps between them, the places of the tokens, and each text's token count."""
+    kind = np.min_scalar_type(n_tokens)
+    counts = np.array([len(text) // kind.itemsize for text in texts], np.int64)
+    places = np.arange(counts.sum()) + np.repeat(2 * np.arange(1, len(texts) + 1), counts)
+    joined = np.full(len(places) + 2 * len(texts) + 2, n_tokens, kind)
+    joined[places] = np.frombuffer(b"".join(texts), kind)
+    return joined, places, counts
 
 
-def learn_vocabulary(docs: DataFrame) -> tuple[dict[str, int], int]:
-    """Tokens of the most frequent words, and how many other words there are."""
+def encode(docs: DataFrame, tokenizer: str, n_tokens: int) -> DataFrame:
+    """Rows (doc_id, n_tokens, ids), written once and read by training and scoring."""
+    kind = np.min_scalar_type(n_tokens)
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_of(tokenizer)
         for batch in batches:
-            found: Counter = Counter()
-            for texts in texts_of(batch.column(0)):
-                for text in texts:
-                    found.update(words_of(text))
+            found = [np.frombuffer(x, np.uint32).astype(kind).tobytes()
+                     for texts in texts_of(batch.column(1)) for x in encoder.encode_all(texts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+                [batch.column(0), pa.array([len(x) // kind.itemsize for x in found], pa.int64()), pa.array(found, pa.binary())],
+                names=schema.names)
 
-    spark = docs.sparkSession
-    path = new_workspace(spark, "words")
-    docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
-    words = spark.read.parquet(path)
-    size = CLASSES * PER_CLASS - 2
-    top = words.orderBy(F.desc("n"), "word").limit(size).collect()
-    return {row["word"]: 2 + k for k, row in enumerate(top)}, max(1, words.count() - size)
+    path = new_workspace(docs.sparkSession, "likelihood-tokens")
+    docs.mapInArrow(ids, schema).write.parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
-def train(docs: DataFrame, vocabulary: dict[str, int]) -> Network:
-    """Train a copy of the network on every partition and average the copies."""
+def train(encoded: DataFrame, n_tokens: int) -> bytes | None:
+    """Train copies of the network on parts of the corpus and average them; None without any token."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, steps, turn = Network(), 0, 0
+        network, steps, turn = Network(n_tokens), 0, 0
         for batch in batches:
             for texts in texts_of(batch.column(0)):
-                tokens, places, _ = _joined(texts, vocabulary)
-                # Another seventh of the words each time, spread over all texts.
-                hidden = places[turn % TRAIN_EVERY::TRAIN_EVERY]
+                tokens, places, _ = _joined(texts, n_tokens)
+                # Another seventh of the tokens each time, spread over all texts.
+                places = places[turn % TRAIN_EVERY::TRAIN_EVERY]
                 turn += 1
-                for start in range(0, len(hidden), STEP):
-                    network.train(tokens, hidden[start:start + STEP])
-                    steps += 1
-        if steps:
-            yield _copies([(TaskContext.get().partitionId(), steps, network.flat.tobytes())])
+                # Every step takes tokens from all of these texts.
+                parts = -(-len(places) // STEP)
+                for k in range(parts):
+                    network.train(tokens, places[k::parts])
+                steps += parts
+        for k in range(-(-len(network.flat) // SLICE) if steps else 0):
+            yield _slice(TaskContext.get().partitionId(), k, steps, network.flat[k * SLICE:(k + 1) * SLICE])
 
     def merge(table: pa.Table) -> pa.Table:
         steps = table.column("steps").to_numpy()
-        total = np.zeros(len(Network().flat))
-        for weight, packed in zip(steps, table.column("weights")):
-            total += weight * np.frombuffer(packed.as_py(), np.float32)
-        mean = (total / steps.sum()).astype(np.float32).tobytes()
-        return pa.Table.from_batches([_copies([(min(table.column("part").to_pylist()) // MERGE, int(steps.sum()), mean)])])
-
-    spark = docs.sparkSession
-    root = new_workspace(spark, "networks")
-    fields = "part long, steps long, weights binary"
-    copies, level = docs.select("text").mapInArrow(fit, fields), 0
-    while True:
-        copies.write.parquet(f"{root}/{level}")
-        stored = spark.read.parquet(f"{root}/{level}")
-        rows = stored.count()
-        if rows <= 1:
-            break
-        copies = stored.groupBy(F.floor(F.col("part") / MERGE)).applyInArrow(merge, fields)
-        level += 1
-    found = stored.first()
-    return Network(bytes(found["weights"])) if found else Network()
-
-
-def _copies(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    part, steps, weights = zip(*rows)
+        total = sum(n * np.frombuffer(packed.as_py(), np.float32).astype(float) for n, packed in zip(steps, table.column("weights")))
+        part, k = table.column("part")[0].as_py() // MERGE, table.column("slice")[0].as_py()
+        return pa.Table.from_batches([_slice(part, k, int(steps.sum()), (total / steps.sum()).astype(np.float32))])
+
+    total = encoded.agg(F.sum("n_tokens")).first()[0]
+    if not total:
+        return None
+    fields = "part long, slice long, steps long, weights binary"
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    texts = encoded.select("ids").coalesce(max(1, total // COPY_TOKENS, min(cores, total // LEAST_TOKENS)))
+    copies, left = texts.mapInArrow(fit, fields), texts.rdd.getNumPartitions()
+    while left > 1:
+        copies = copies.groupBy(F.floor(F.col("part") / MERGE), "slice").applyInArrow(merge, fields)
+        left = -(-left // MERGE)
+    return b"".join(bytes(row["weights"]) for row in sorted(copies.collect(), key=lambda row: row["slice"]))
+
+
+def _slice(part: int, k: int, steps: int, weights: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(part, pa.int64()), pa.array(steps, pa.int64()), pa.array(weights, pa.binary())],
-        names=["part", "steps", "weights"])
+        [pa.array([part], pa.int64()), pa.array([k], pa.int64()), pa.array([steps], pa.int64()), pa.array([weights.tobytes()], pa.binary())],
+        names=["part", "slice", "steps", "weights"])
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Train on all documents and score each: ``doc_id``, ``n_words``, ``log_likelihood``, ``mean_log_likelihood``."""
+def score_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """Train on all documents and score each: ``doc_id``, ``n_tokens``, ``log_likelihood``, ``mean_log_likelihood``."""
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    vocabulary, n_unknown = learn_vocabulary(source)
-    packed = train(source, vocabulary).flat.tobytes()
+    n_tokens = encoder_of(tokenizer).tokenizer.get_vocab_size()
+    encoded = encode(source, tokenizer, n_tokens)
+    packed = train(encoded, n_tokens)
     schema = T.StructType([
-        source.schema["doc_id"], T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
+        source.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
         T.StructField("mean_log_likelihood", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(packed)
+        network = Network(n_tokens, packed)
         for batch in batches:
-            counts, sums = [], []
-            for texts in texts_of(batch.column(1), 64):
-                tokens, places, words = _joined(texts, vocabulary)
+            sums = []
+            for texts in texts_of(batch.column(2), 64):
+                tokens, places, counts = _joined(texts, n_tokens)
                 found = np.zeros(len(places))
-                for start in range(0, len(places), 8 * STEP):
-                    part = places[start:start + 8 * STEP]
-                    found[start:start + 8 * STEP] = network.log_probabilities(tokens, part)
-                found[tokens[places] == UNKNOWN] -= np.log(n_unknown)
-                owner = np.repeat(np.arange(len(words)), words)
-                counts.append(words)
-                sums.append(np.bincount(owner, found, minlength=len(words)))
-            words, total = (np.concatenate(x) if x else np.zeros(0) for x in (counts, sums))
-            mean = total / np.maximum(words, 1)
+                for start in range(0, len(places), 2 * STEP):
+                    part = places[start:start + 2 * STEP]
+                    found[start:start + 2 * STEP] = network.log_probabilities(tokens, part)
+                sums.append(np.bincount(np.repeat(np.arange(len(counts)), counts), found, minlength=len(counts)))
+            total, counts = np.concatenate([np.zeros(0), *sums]), batch.column(1).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.int64()), pa.array(total, pa.float64()),
-                 pa.array(mean, pa.float64(), mask=words == 0)], names=schema.names)
+                [batch.column(0), batch.column(1), pa.array(total, pa.float64()),
+                 pa.array(total / np.maximum(counts, 1), pa.float64(), mask=counts == 0)], names=schema.names)
 
-    return source.mapInArrow(score, schema)
+    return encoded.mapInArrow(score, schema)
