@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from array import array
 
 import pytest
 from pyspark.sql import functions as F
@@ -248,3 +249,15 @@ def test_likelihood_tells_rare_words_apart(spark):
     found = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_documents(
         spark, docs, tokenizer_path("byte_bpe_50k.json")).collect()}
     assert found[200] > found[201] + 0.5
+
+
+def test_every_token_is_a_training_target_once():
+    seen = []
+
+    class Recorder:
+        def train(self, tokens, places):
+            seen.extend(tokens[places].tolist())
+
+    texts = [range(0, 20_000), [], range(20_000, 20_003)]
+    pseudo_likelihood.train_on(Recorder(), [array("H", ids).tobytes() for ids in texts], 50_000)
+    assert sorted(seen) == list(range(20_003))

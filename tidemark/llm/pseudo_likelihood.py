@@ -7,7 +7,7 @@ all its tokens, each predicted from both sides.
 
 Tokens are those of a tokenizer file that can write any text, so each has a
 probability and a context of its own.  Training is data-parallel: copies of the
-network are trained in numpy on parts of the corpus, on one in seven tokens of
+network are trained in numpy on parts of the corpus, once on every token of
 each document, and averaged in groups on the executors.  There is about
 a copy for every ``COPY_TOKENS`` tokens, so what is gathered grows with the corpus, while
 no task or driver holds more than ``MERGE`` slices of copies or one network.
@@ -34,7 +34,6 @@ from tidemark.session import new_workspace
 
 HIDDEN = 32
 SIDES = (-2, -1, 1, 2)
-TRAIN_EVERY = 7
 STEP = 8192
 RATE = 0.1
 # Squared gradient that a weight starts with: about that of one token in a step.
@@ -176,22 +175,24 @@ def encode(docs: DataFrame, tokenizer: str, n_tokens: int) -> DataFrame:
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
+def train_on(network: Network, texts: list[bytes], n_tokens: int) -> int:
+    """Train once on every token of some texts; returns the number of steps."""
+    tokens, places, _ = _joined(texts, n_tokens)
+    steps = -(-len(places) // STEP)
+    for k in range(steps):
+        # Every step takes tokens from all of the texts.
+        network.train(tokens, places[k::steps])
+    return steps
+
+
 def train(encoded: DataFrame, n_tokens: int) -> bytes | None:
     """Train copies of the network on parts of the corpus and average them; None without any token."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, steps, turn = Network(n_tokens), 0, 0
+        network, steps = Network(n_tokens), 0
         for batch in batches:
             for texts in texts_of(batch.column(0)):
-                tokens, places, _ = _joined(texts, n_tokens)
-                # Another seventh of the tokens each time, spread over all texts.
-                places = places[turn % TRAIN_EVERY::TRAIN_EVERY]
-                turn += 1
-                # Every step takes tokens from all of these texts.
-                parts = -(-len(places) // STEP)
-                for k in range(parts):
-                    network.train(tokens, places[k::parts])
-                steps += parts
+                steps += train_on(network, texts, n_tokens)
         for k in range(-(-len(network.flat) // SLICE) if steps else 0):
             yield _slice(TaskContext.get().partitionId(), k, steps, network.flat[k * SLICE:(k + 1) * SLICE])
 
