@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, on small rows made up here."""
 
+import hashlib
 import random
 import zlib
 from array import array
@@ -219,6 +220,17 @@ def test_fingerprints_tell_equality_and_locate_edits(spark):
     assert [tuple(p) for p in found[1]["changed"]] == [(0, 1)] and found[0]["changed"] == []
 
 
+@pytest.mark.parametrize("kind", ["md5", "sha256"])
+def test_texts_whose_leaf_hashes_start_alike_have_their_own_roots(spark, kind):
+    seen, k = {}, 0
+    while (start := hashlib.new(kind, str(k).encode()).hexdigest()[:8]) not in seen:
+        seen[start] = k
+        k += 1
+    pair = spark.createDataFrame([(str(seen[start]),), (str(k),)], "text string")
+    roots = {r[0].split(":")[0] for r in pair.select(merkle.fingerprint(F.col("text"))).collect()}
+    assert len(roots) == 2
+
+
 def test_likelihood_prefers_words_in_their_order(spark):
     rng = random.Random(2)
     words = made_up_words(21, 60)

@@ -6,8 +6,10 @@ long paragraph changes few of them.  Each branch hashes what is below it: equal
 roots mean equal texts, and where roots differ, the branches that differ show
 where the texts do.  Everything runs on built-in functions.
 
-A fingerprint is the root (SHA-256), a colon, and the leaves in order: eight
-digits each, ``.`` between paragraphs and ``/`` between sections.
+A fingerprint is the root, a colon, and the leaves in order: eight digits each,
+``.`` between paragraphs and ``/`` between sections.  The root is built from
+whole SHA-256 hashes; the short leaves only serve to compare texts and to locate
+edits.
 
 Defined cases: a null text counts as empty; equal texts have equal
 fingerprints; two texts without any character have likeness 1.
@@ -23,23 +25,33 @@ LEAF_DIGITS = 8
 
 
 def _leaves(paragraph: Column) -> Column:
+    """The whole hashes of a paragraph's runs."""
     runs = F.regexp_extract_all(paragraph, F.lit(f"(?s).{{1,{LEAF_CHARS}}}"), F.lit(0))
-    return F.array_join(F.transform(runs, lambda run: F.substring(F.md5(run), 1, LEAF_DIGITS)), "")
+    return F.transform(runs, lambda run: F.sha2(run, 256))
+
+
+def _branch(hashes: Column) -> Column:
+    return F.sha2(F.array_join(hashes, ""), 256)
 
 
 def fingerprint(text: Column) -> Column:
     """The tree of a text as one string."""
     sections = F.split(F.coalesce(text, F.lit("")), "\n\n")
-    tree = F.array_join(
-        F.transform(sections, lambda s: F.array_join(F.transform(F.split(s, "\n"), _leaves), ".")), "/")
-    # The root covers sections by their hashes, and those cover their paragraphs.
-    return F.transform(F.array(tree), lambda t: F.concat(root(t), F.lit(":"), t))[0]
+    tree = F.transform(sections, lambda s: F.transform(F.split(s, "\n"), _leaves))
+    return F.transform(F.array(tree), lambda t: F.concat(root(t), F.lit(":"), _written(t)))[0]
 
 
 def root(tree: Column) -> Column:
-    """The root hash of the leaves as written in a fingerprint."""
-    branches = F.transform(F.split(tree, "/"), lambda s: F.md5(F.array_join(F.transform(F.split(s, "[.]"), F.md5), "")))
-    return F.sha2(F.array_join(branches, ""), 256)
+    """The root hash: it covers sections by their hashes, those cover their paragraphs, and those their leaves."""
+    return _branch(F.transform(tree, lambda s: _branch(F.transform(s, _branch))))
+
+
+def _written(tree: Column) -> Column:
+    """The first digits of all leaves, as they stand in a fingerprint."""
+    def leaves(paragraph: Column) -> Column:
+        return F.array_join(F.transform(paragraph, lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), "")
+
+    return F.array_join(F.transform(tree, lambda s: F.array_join(F.transform(s, leaves), ".")), "/")
 
 
 def _leaf_set(print_: Column) -> Column:
