@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    decontamination, language, near_duplicates, packing, placement, pseudo_likelihood, token_counts, warc, wavelet)
+    decontamination, language, licenses, near_duplicates, packing, placement, pseudo_likelihood, token_counts, warc, wavelet)
 from tidemark.llm.encoding import tokenizer_path
 from tidemark.session import new_workspace
 
@@ -76,3 +76,12 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model trained on all of them."""
     return pseudo_likelihood.score_documents(
         spark, read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licences that every document names."""
+    found = licenses.scan(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.select(
+        "doc_id", "n_words", F.size("phrase_places").cast("long").alias("n_base"),
+        F.array_min("phrase_places").alias("first_word"), F.array_max("phrase_places").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
