@@ -67,7 +67,8 @@ def test_stopped_stream_resumes_with_its_own_mark(spark, warehouse):
         f.write(text.replace('"finished": true', '"finished": false'))
     prices(spark, [(1, 5), (2, 6)]).coalesce(1).write.mode("append").parquet(files)
     assert stream_load(warehouse, PRICES, files, NEXT_NIGHT, checkpoint=checkpoint) == run
-    assert warehouse.read_target(PRICES).count() == 3
+    # All rows of one run carry its own time, whenever it was resumed.
+    assert [str(r["dw_run_timestamp"]) for r in warehouse.read_target(PRICES).collect()] == [RUN_TIME] * 3
     # A finished run's checkpoint gives a later night its own mark.
     assert start_run(spark, checkpoint, "2024-07-04 02:00:00", lambda: "2024-01-20").run_key != run.run_key
 

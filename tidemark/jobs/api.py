@@ -21,6 +21,8 @@ from tidemark.jobs.counts import ACCOUNT_RECORDS_SQL, ISO_INSTANT_SQL
 from tidemark.operators.constraints import broken_columns, row_rules
 from tidemark.operators.projection import cast_columns, extract, past_mark, project, source_column, source_type
 from tidemark.plans.load import load_table
+from tidemark.plans.quarantine import load_or_quarantine
+from tidemark.sinks.audit import write_audit
 from tidemark.sources.api_pages import RECORD_POSITION, page_records
 
 SOURCE, TABLE = "crm", "account"
@@ -227,3 +229,41 @@ SELECT 'crm' AS source_system, 'account' AS table_name, count(*) AS pending,
             THEN greatest(max(instant), (SELECT w FROM stored)) ELSE (SELECT w FROM stored) END AS highest_watermark
 FROM checked
 """
+
+
+def accounts_quarantine_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Load every landed account record that meets its contract, quarantine the others; one row per record.
+
+    ``broken_rules`` are the names of the rules that a quarantined record breaks.
+    An audit record tells how many records were received, written and rejected.
+    """
+    landing = Landing(spark, data_dir)
+    records, contract = _records(landing)
+    warehouse = landing.warehouse("accounts_quarantine_load", with_state=False)
+    found = load_or_quarantine(warehouse, contract, records, run_time)
+    write_audit(spark, f"{warehouse.root}/_audit", [found.result])
+    return found.judged.select(
+        *RECORD_POSITION, "Id", F.when(F.size("broken_rules") == 0, "loaded").otherwise("quarantined").alias("outcome"),
+        F.array_join("broken_rules", ",").alias("broken_rules"))
+
+
+ACCOUNTS_QUARANTINE_LOAD_SQL = f"""
+WITH {ACCOUNT_RECORDS_SQL},
+checked AS (
+  SELECT request_id, page_number, record_index, r.Id AS Id, array_to_string(list_filter([
+    CASE WHEN r.Id IS NOT NULL AND r.LastModifiedDate IS NOT NULL AND count(*) OVER (PARTITION BY r.Id, r.LastModifiedDate) > 1
+         THEN 'duplicate_key' END,
+    CASE WHEN r.Id IS NULL OR r.Name IS NULL OR r.AccountNumber IS NULL OR r.CreatedDate IS NULL
+           OR r.LastModifiedDate IS NULL OR r.IsDeleted IS NULL THEN 'not_null' END,
+    CASE WHEN r.AnnualRevenue IS NOT NULL AND try_cast(r.AnnualRevenue AS DECIMAL(18,2)) IS NULL THEN 'out_of_range' END,
+    CASE WHEN length(rtrim(r.Id)) > 18 OR length(rtrim(r.Name)) > 200 OR length(rtrim(r.AccountNumber)) > 20
+           OR length(rtrim(r.Industry)) > 60 OR length(rtrim(r.Type)) > 40 OR length(rtrim(r.BillingCountry)) > 60
+           OR length(rtrim(r.OwnerId)) > 12 OR length(rtrim(r.CreatedDate)) > 30 OR length(rtrim(r.LastModifiedDate)) > 30
+         THEN 'too_long' END,
+    CASE WHEN r.LastModifiedDate IS NOT NULL AND {ISO_INSTANT_SQL.format(v='r.LastModifiedDate')} IS NULL THEN 'unparseable' END
+  ], lambda x: x IS NOT NULL), ',') AS broken_rules
+  FROM account
+)
+SELECT request_id, page_number, record_index, Id, CASE WHEN broken_rules = '' THEN 'loaded' ELSE 'quarantined' END AS outcome, broken_rules
+FROM checked
+"""

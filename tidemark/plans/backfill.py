@@ -59,6 +59,7 @@ def backfill(warehouse: Warehouse, contract: TableContract, source: DataFrame, r
              slice_days: int = 1) -> list[LoadResult]:
     run_time = to_datetime(run_time)
     w = starting_mark(warehouse, contract, run_time)
+    warehouse.extend_target(contract)
     # Daily slices are calendar days wherever they are counted from.
     origin = to_datetime(EPOCH) if slice_days == 1 else slice_origin(source, contract)
     if origin is None:

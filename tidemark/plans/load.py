@@ -50,7 +50,7 @@ from tidemark.operators.projection import (
     past_mark,
     source_column,
 )
-from tidemark.sinks.warehouse import LOAD_ID, Warehouse
+from tidemark.sinks.warehouse import LOAD_ID, ContractChangeError, Warehouse
 
 # Pending rows above which a load is labelled BULK.
 BULK_THRESHOLD = 200_000
@@ -201,7 +201,8 @@ def load_table(
     """Load one table's delta into its target and advance its mark.
 
     ``mark`` overrides the stored mark (a backfill slice, a fixed stream mark);
-    by default the stored state decides.  ``mark_is_stored`` says that a given
+    by default the stored state decides.  A target that lacks newly declared columns gets
+    them first, or the load fails where that cannot be.  ``mark_is_stored`` says that a given
     mark came from :func:`starting_mark`.  The target is created if missing.
     ``check_keys=False`` skips the key checks when the caller has already
     proven the keys unique over this delta and the target (a backfill checks
@@ -219,6 +220,12 @@ def load_table(
         return LoadResult(contract.source_system, contract.table_name, "failed", w, w,
                           destination_uri=destination, error_type=MissingColumnsError.__name__,
                           error_message=f"missing declared columns: {', '.join(missing)}")
+    try:
+        if not missing_columns(source, contract):
+            warehouse.extend_target(contract)
+    except ContractChangeError as refused:
+        return LoadResult(contract.source_system, contract.table_name, "failed", w, w, destination_uri=destination,
+                          error_type=ContractChangeError.__name__, error_message=str(refused))
 
     load_id = load_id or new_load_id(run_time)
     if fs.exists(warehouse.spark, warehouse.load_path(contract, load_id)):

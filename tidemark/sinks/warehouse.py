@@ -3,6 +3,7 @@
 Layout under the warehouse root::
 
     <source>/<table>/_contract.json       created target (its declared schema)
+    <source>/<table>/_contract.<n>.json   its schema after columns were added
     <source>/<table>/load_id=<id>/*.parquet   one folder per published load
     <source>/<table>/_staging/<id>.<n>/   a load attempt being checked (ignored by readers)
     _state/watermark_log/*.json           appended state rows (JSON lines)
@@ -50,6 +51,10 @@ def _state_time(value) -> str | None:
     return None if value is None else to_datetime(value).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
+class ContractChangeError(ValueError):
+    """A target cannot follow its changed contract; nothing may be loaded."""
+
+
 class Warehouse:
     """Targets and load state under one root folder.
 
@@ -78,16 +83,48 @@ class Warehouse:
         """Create the empty target; an existing target is left unchanged."""
         if self.target_exists(contract):
             return False
-        description = {
+        fs.mkdirs(self.spark, self.target_path(contract))
+        fs.write_text(self.spark, f"{self.target_path(contract)}/_contract.json", json.dumps(self._description(contract)))
+        return True
+
+    def _description(self, contract: TableContract) -> dict:
+        return {
             "table": contract.qualified_name,
             "schema": json.loads(contract.target_schema.json()),
             "primary_key": contract.primary_keys,
             "required": [c.name for c in contract.columns if c.required] + ["dw_run_timestamp"],
             "marking_column": contract.marking_column,
         }
-        fs.mkdirs(self.spark, self.target_path(contract))
-        fs.write_text(self.spark, f"{self.target_path(contract)}/_contract.json", json.dumps(description))
-        return True
+
+    def _contract_versions(self, contract: TableContract) -> list[str]:
+        """The target's descriptions, latest last."""
+        names = fs.list_names(self.spark, self.target_path(contract), directories=False)
+        return sorted((n for n in names if n.startswith("_contract.")), key=lambda n: (len(n), n))
+
+    def target_schema(self, contract: TableContract) -> T.StructType:
+        """The schema that an existing target has now."""
+        latest = self._contract_versions(contract)[-1]
+        return T.StructType.fromJson(json.loads(fs.read_text(self.spark, f"{self.target_path(contract)}/{latest}"))["schema"])
+
+    def extend_target(self, contract: TableContract) -> list[str]:
+        """Add the declared columns that an existing target lacks; returns their names.
+
+        Rows already there read null in them, so a required column cannot be added
+        while there are rows, nor can a column change its type.  Such a contract is
+        refused with a ContractChangeError and nothing is written.
+        """
+        existing = {f.name.lower(): f.dataType for f in self.target_schema(contract)}
+        changed = [c.name for c in contract.columns if existing.get(c.name.lower(), c.declared.spark_type) != c.declared.spark_type]
+        if changed:
+            raise ContractChangeError(f"{contract.qualified_name} has other types in the target: {', '.join(changed)}")
+        added = [c for c in contract.columns if c.name.lower() not in existing]
+        required = [c.name for c in added if c.required]
+        if required and not self.read_target(contract).isEmpty():
+            raise ContractChangeError(f"{contract.qualified_name} has rows without the new required columns {', '.join(required)}")
+        if added:
+            number = len(self._contract_versions(contract)) + 1
+            self._put_whole(f"{self.target_path(contract)}/_contract.{number}.json", json.dumps(self._description(contract)))
+        return [c.name for c in added]
 
     def read_schema(self, contract: TableContract) -> T.StructType:
         return T.StructType(contract.target_schema.fields + [T.StructField(LOAD_ID, T.StringType(), True)])

@@ -36,11 +36,11 @@ def read_landed(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.parquet(folder)
 
 
-def batch_loader(warehouse: Warehouse, contract: TableContract, run: StreamRun, run_time):
-    """The ``foreachBatch`` function: load one micro-batch past the run's mark."""
+def batch_loader(warehouse: Warehouse, contract: TableContract, run: StreamRun):
+    """The ``foreachBatch`` function: load one micro-batch past the run's mark, stamped with the run's own time."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        result = load_table(warehouse, contract, batch, run_time, mark=run.mark, store_state=False,
+        result = load_table(warehouse, contract, batch, run.run_time, mark=run.mark, store_state=False,
                             load_id=run.load_id(batch_id))
         if result.status == "failed":
             raise BatchRejected(f"{contract.qualified_name} batch {batch_id}: {result.error_message}")
@@ -62,7 +62,7 @@ def stream_load(warehouse: Warehouse, contract: TableContract, folder: str, run_
     run = start_run(spark, checkpoint, run_time, lambda: starting_mark(warehouse, contract, run_time))
     query = (
         read_landed(spark, folder, max_files_per_trigger)
-        .writeStream.foreachBatch(batch_loader(warehouse, contract, run, run_time))
+        .writeStream.foreachBatch(batch_loader(warehouse, contract, run))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -34,13 +34,13 @@ def stage_pages(spark: SparkSession, contract: TableContract, pages_folder: str,
     """Stage the records past ``mark`` from every page file available; then stop.
 
     ``mark`` is fixed for the run: a restart with the same checkpoint
-    reuses the mark recorded when the stopped run first started.
+    reuses the mark and run time recorded when the stopped run first started.
     """
     checkpoint = checkpoint or f"{staging.rstrip('/')}.checkpoint"
     run = start_run(spark, checkpoint, run_time, lambda: mark)
     records = records_only(read_landed(spark, pages_folder, max_files_per_trigger))
     query = (
-        extract(records, contract, run.mark, run_time)
+        extract(records, contract, run.mark, run.run_time)
         .writeStream.format("parquet")
         .option("path", staging)
         .option("checkpointLocation", checkpoint)
