@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import decontamination, language, merkle, near_duplicates, packing, placement, pseudo_likelihood, token_counts
+from tidemark.llm import decontamination, encoding, language, merkle, near_duplicates, packing, placement, pseudo_likelihood, token_counts
 from tidemark.llm.encoding import TextEncoder, tokenizer_path
 
 ODD_TEXTS = [None, "", " ", "\n\n", "word", "a b c d", "12 34", "é ﬁ Σ ", "tab\there  and   runs \n\n of  space", "it's  'll <|endoftext|> x"]
@@ -36,16 +36,22 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, component_id string, score double, digest string")
 
 
-def ids_of(name, text):
+def ids_of(name, text, special_names_are_text=False):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_names_are_text
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("special_names_are_text", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_encode_like_whole_texts(name, texts):
-    encoded = list(TextEncoder(tokenizer_path(name)).encode_all(texts))
-    assert [list(memoryview(x).cast("I")) for x in encoded] == [ids_of(name, text) for text in texts]
+def test_pieces_encode_like_whole_texts(name, texts, special_names_are_text, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_PIECES", 500)
+    encoder = TextEncoder(tokenizer_path(name), special_names_are_text)
+    names = [token.content for token in encoder.tokenizer.get_added_tokens_decoder().values()]
+    texts = [*texts, *(f"a {name} b{name}c {name.upper()}\n" for name in names)]
+    # One by one, so that the stores run full and are used again.
+    encoded = [next(encoder.encode_all([text])) for text in texts + texts]
+    assert [list(memoryview(x).cast("I")) for x in encoded] == [ids_of(name, text, special_names_are_text) for text in texts] * 2
 
 
 def test_packing_places_every_token_once(spark, docs, texts):
@@ -188,6 +194,10 @@ def test_a_small_language_is_learned_beside_a_large_one(spark):
     docs = spark.createDataFrame([(text("стуф"),) for _ in range(20)], "text string")
     assert {r["lang_pred"] for r in language.predict(docs, model, keep=[]).collect()} == {"small"}
     assert language.keep_identified(docs, model).count() == 20
+    # Every language keeps its own most frequent words, however many languages there are.
+    many = spark.createDataFrame([(f"l{k}", f"common{chr(97 + k)} " * 5 + f"rare{chr(97 + k)}") for k in range(26)], "lang string, text string")
+    kept = language.train(many, max_rows=100, max_words=1, max_grams=5).words.rows
+    assert set(kept) == {f"common{chr(97 + k)}" for k in range(26)}
     shares = language.sampled_shares({"a": 10, "b": 1000, "c": 100_000}, 500)
     assert shares["a"] == 1 and 1000 * shares["b"] == pytest.approx(100_000 * shares["c"]) == pytest.approx(245)
 

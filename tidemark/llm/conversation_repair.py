@@ -29,7 +29,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -130,11 +130,14 @@ def _per_group(frame: DataFrame, keys: list[str], order: str, plan: Callable[[li
     schema = T.StructType([*(frame.schema[key] for key in keys), *T.StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        found = plan(rows.sort_by(order).to_pylist())
-        return pa.Table.from_pylist([dict(zip(keys, (k.as_py() for k in key))) | found], schema=arrow_schema)
+    # Groups are small and many, so a task takes them from its sorted rows instead of being called for each.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for start in range(0, len(batch), 1024) for row in batch.slice(start, 1024).to_pylist())
+        groups = groupby(rows, key=lambda row: [row[key] for key in keys])
+        for some in batched((dict(zip(keys, values)) | plan(list(own)) for values, own in groups), 256):
+            yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
 
-    return frame.groupBy(*keys).applyInArrow(run, schema)
+    return frame.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(run, schema)
 
 
 def _edited_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

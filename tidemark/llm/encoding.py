@@ -4,6 +4,7 @@ Both supported vocabularies never merge across a word start, so a text's ids
 are the ids of its space-separated pieces in a row.  Natural text repeats its
 pieces, so each worker encodes a piece once with the ``tokenizers`` library and
 afterwards joins the stored bytes.  The result equals encoding the whole text.
+A text that names a special token is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
-# Stored pieces per worker; the store starts afresh when it is full.
-MAX_PIECES = 1_000_000
+# Stored pieces, and stored words, per worker; the older half goes when a store is full.
+MAX_PIECES = 600_000
 
 # A space followed by a non-space starts a new piece.  Runs of white space stay
 # with the piece before them, because the tokenizers may merge such runs.
@@ -33,17 +35,30 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _make_room(store: dict[str, bytes]) -> None:
+    """Drop the older half of a full store."""
+    if len(store) > MAX_PIECES:
+        for key in list(islice(store, len(store) // 2)):
+            del store[key]
+
+
 class TextEncoder:
-    """Turns texts into packed token ids."""
+    """Turns texts into packed token ids.
+
+    A special token's name inside a text gives that token, as the library does by
+    default; with ``special_names_are_text`` it is ordinary text.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_names_are_text: bool = False):
         # Spark already runs one worker per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # A special token's name inside a text is ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_names_are_text
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or r"(?!)", re.IGNORECASE)
         self.model = self.tokenizer.model
         self.packed: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
         # How the model is given a plain word: with which sign for the space, and in which case.
         normalizer, shown = self.tokenizer.normalizer, " A"
@@ -56,10 +71,12 @@ class TextEncoder:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", found.ids).tobytes()
 
-    def _word(self, word: str, space: str) -> bytes:
-        """A word of ASCII letters, which needs no normalising or splitting."""
-        word = word.lower() if self.lower_case else word
-        return array("I", [token.id for token in self.model.tokenize(space + word)]).tobytes()
+    def _word(self, word: str) -> bytes:
+        """A word as the model is given it; ASCII letters need no normalising or splitting."""
+        found = self.words.get(word)
+        if found is None:
+            found = self.words[word] = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        return found
 
     def _store(self, pieces: set[str]) -> None:
         """Encode pieces that follow a space."""
@@ -67,20 +84,21 @@ class TextEncoder:
         for piece in pieces:
             if plain := _PLAIN_WORDS.fullmatch(piece):
                 word, marks, joined = plain.groups()
+                if self.lower_case:
+                    word, joined = word.lower(), joined.lower()
                 if marks not in self.marks:
                     self.marks[marks] = next(self._encode([marks]))
-                self.packed[piece] = (self._word(word, self.space) + self.marks[marks]
-                                      + (self._word(joined, "") if joined else b""))
+                self.packed[piece] = self._word(self.space + word) + self.marks[marks] + (self._word(joined) if joined else b"")
             else:
                 others.append(piece)
         self.packed.update(zip(others, self._encode([" " + piece for piece in others])))
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; b"" for null."""
-        split = [_PIECE_START.split(text or "") for text in texts]
+        split = [[text] if text and self.special.search(text) else _PIECE_START.split(text or "") for text in texts]
         first = list(self._encode([pieces.pop(0) for pieces in split]))
-        if len(self.packed) > MAX_PIECES:
-            self.packed.clear()
+        _make_room(self.packed)
+        _make_room(self.words)
         self._store(set().union(*split).difference(self.packed))
         for start, pieces in zip(first, split):
             yield start + b"".join(map(self.packed.__getitem__, pieces))

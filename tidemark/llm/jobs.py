@@ -27,9 +27,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_limit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals of the documents for every context limit."""
-    histogram = token_counts.length_histogram(
-        read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
-    return token_counts.limit_totals(histogram)
+    path = new_workspace(spark, "lengths")
+    # Written once, because the totals read it twice.
+    token_counts.length_histogram(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json")).write.parquet(path)
+    return token_counts.limit_totals(spark.read.parquet(path))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ likelihood (0 to 1), every language being equally likely beforehand.
 Word counts come from a random sample of labelled rows, drawn per language:
 ``max_rows`` are shared out evenly, and what a small language leaves over goes
 to the larger ones.  No language gets fewer than ``LEAST_ROWS``, unless it has
-fewer.  The model then holds at most ``max_words`` words and ``max_grams``
-n-grams, the most frequent ones of every language in turn, so it can be sent to
-every task.
+fewer.  The model then holds the ``max_words`` most frequent
+words and ``max_grams`` n-grams of every language, so its size depends on the
+number of languages alone and it can be sent to every task.
 
 Defined cases: a null text or one without a letter is ``und`` with score 0, as
 is every text when nothing was learned; ties go to the first language in
@@ -38,7 +38,7 @@ LONGEST_GRAM = 5
 # Rows that are learned from in every language that has them, however many languages there are.
 LEAST_ROWS = 30
 # Scored words that a worker keeps.
-MAX_STORED = 300_000
+MAX_STORED = 150_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -156,7 +156,7 @@ def sampled_shares(rows: dict[str, int], max_rows: int) -> dict[str, float]:
     return shares
 
 
-def train(labelled: DataFrame, max_rows: int = 6_000, max_words: int = 60_000, max_grams: int = 60_000,
+def train(labelled: DataFrame, max_rows: int = 6_000, max_words: int = 15_000, max_grams: int = 15_000,
           text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Learn from labelled rows; rows without text or language are left out."""
     rows = labelled.select(F.col(language_column).cast("string").alias("language"),
@@ -172,8 +172,7 @@ def train(labelled: DataFrame, max_rows: int = 6_000, max_words: int = 60_000, m
         F.min("rank").alias("rank"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by_language"))
 
     def most_frequent(condition: str, limit: int) -> dict[str, dict[str, int]]:
-        top = units.where(condition).orderBy("rank", "unit").limit(limit)
-        return {r["unit"]: r["by_language"] for r in top.collect()}
+        return {r["unit"]: r["by_language"] for r in units.where(condition).where(F.col("rank") <= limit).orderBy("rank", "unit").collect()}
 
     words, grams = most_frequent("kind = 0", max_words), most_frequent("kind > 0", max_grams)
     return LanguageModel(sorted({x for found in words.values() for x in found}), words, grams)

@@ -12,9 +12,12 @@
    Linked classes join a component.  Buckets that still hold several
    components go on with other centres, and more of them, until every pair in a
    bucket is in one component or has been decided, so no link that shares a
-   bucket is lost.  Before that, the shingles that only one of the remaining
-   classes has are counted.  They bound a class's similarity to every other, and
-   a class that cannot reach the least similarity needs no comparison.
+   bucket is lost.
+
+Most pairs of a bucket need no look at their texts.  Each set has a sketch of 1024
+bits, which tell for as many parts of the hash range whether it has an odd number of
+shingles there.  Every bit in which two sketches differ stands for at least one shingle
+that only one of the sets has.  Pairs with too many such bits cannot be similar enough.
 
 With 32 bands of 4 bins, a pair at the least accepted similarity of 0.75
 shares no bucket about five times in a million.
@@ -32,7 +35,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,12 +47,11 @@ from tidemark.session import new_workspace
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 BAND_ROWS = 4
-# Candidate lists up to this many rows (24 bytes each) are sent to every task.
-SMALL_PAIRS = 250_000
 # Shingles in the sets that a task keeps (8 bytes each).
 MAX_STORED_SHINGLES = 1_000_000
 # How many times more centres a bucket gets in each further round.
 CENTRE_GROWTH = 64
+SKETCH_BITS = 10
 
 _EDGES = (np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BIN_BITS))
 # For each bin, the order in which it looks for another bin to borrow from.
@@ -73,27 +75,44 @@ def band_keys(values: np.ndarray) -> np.ndarray:
                + np.arange(BINS // BAND_ROWS, dtype=np.uint64)).view(np.int64)
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each of 1024 parts of the hash range, whether the set has an odd number of hashes in it."""
+    counts = np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(one: Column, two: Column, total: Column, percent: int) -> Column:
+    """Whether two sketches allow the similarity, given how many shingles both sets have in ``total``.
+
+    It needs 100 * common >= percent * union, so at most this share of ``total`` may be in one set only.
+    """
+    differing = reduce(Column.__add__, [F.bit_count(one[k].bitwiseXOR(two[k])) for k in range((1 << SKETCH_BITS) // 64)])
+    return differing * (100 + percent) <= total * (100 - percent)
+
+
 def document_sets(docs: DataFrame, shingle_size: int) -> DataFrame:
-    """Per row: id, row key, set size, set digest and bucket keys (null without words)."""
+    """Per row: id, row key, set size, set digest, bucket keys and sketch (the last three null without words)."""
     source = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").cast("binary"))
     schema = T.StructType([
         *source.schema.fields[:2], T.StructField("n_shingles", T.LongType()),
         T.StructField("digest", T.BinaryType()), T.StructField("buckets", T.ArrayType(T.LongType())),
+        T.StructField("sketch", T.ArrayType(T.LongType())),
     ])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = word_hashes()
         for batch in batches:
-            sizes, digests, buckets = [], [], []
+            sizes, digests, buckets, sketches = [], [], [], []
             for texts in texts_of(batch.column(2)):
                 for text in texts:
                     found = shingle_set(hashes.words(text), shingle_size)
                     sizes.append(len(found))
                     digests.append(_digest(found))
                     buckets.append(band_keys(signature(found)) if len(found) else None)
+                    sketches.append(parity_sketch(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(buckets, pa.list_(pa.int64()))], names=schema.names)
+                 pa.array(buckets, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))], names=schema.names)
 
     return source.mapInArrow(describe, schema)
 
@@ -129,36 +148,16 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"))
 
 
-def shared_shingles(docs: DataFrame, about: DataFrame, shingle_size: int) -> DataFrame:
-    """Per class (``node``, ``key``, ``digest``, ``n``): how many of its shingles another of the classes has too."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = ShingleSets(shingle_size)
-        for batch in batches:
-            for start in range(0, len(batch), 64):
-                for row in batch.slice(start, 64).to_pylist():
-                    found = sets.of(row["text"], row["digest"])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), row["node"])), pa.array(found.view(np.int64))], names=["node", "shingle"])
-
-    # Rows of the same key and text give the same shingles again, hence the distinct owners.
-    owned = _keyed_texts(docs).join(about, "key").select("node", "digest", "text").mapInArrow(spread, "node long, shingle long")
-    single = owned.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    own = single.groupBy("node").agg(F.count("*").alias("own"))
-    return about.join(own, "node", "left").select("node", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
-
-
-def linked_pairs(docs: DataFrame, pairs: DataFrame, n_pairs: int, percent: int, shingle_size: int) -> DataFrame:
+def linked_pairs(docs: DataFrame, pairs: DataFrame, percent: int, shingle_size: int) -> DataFrame:
     """The candidate pairs whose full sets meet the similarity.
 
     ``pairs``: ``a``, ``b`` and for each side its row key and digest.
     """
     texts = _keyed_texts(docs)
-    small = n_pairs <= SMALL_PAIRS
 
     def side(name: str) -> DataFrame:
         wanted = pairs.select("a", "b", F.col(f"key_{name}").alias("key"), F.col(f"digest_{name}"))
-        return texts.join(F.broadcast(wanted) if small else wanted, "key").select(
+        return texts.join(wanted, "key").select(
             "a", "b", f"digest_{name}", F.col("text").alias(f"text_{name}"))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,14 +192,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
     rows = stored(document_sets(docs, shingle_size), "rows")
     classes = stored(
         rows.where("digest is not null").groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("row_key", "n_shingles", "buckets")).alias("one"))
+        .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("row_key", "n_shingles", "buckets", "sketch")).alias("one"))
         .select(F.monotonically_increasing_id().alias("node"), "digest", "first_id", "one.*"), "classes")
-    about = classes.select("node", F.col("row_key").alias("key"), "digest", F.col("n_shingles").alias("n"))
-
-    members = classes.select(F.explode("buckets").alias("bucket"), "node", F.col("n_shingles").alias("n"),
-                             F.col("n_shingles").alias("shared"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    active = stored(members.join(shared, "bucket").withColumn("component", F.col("node")), "members-0")
+    about = classes.select("node", F.col("row_key").alias("key"), "digest")
+
+    members = classes.select(F.explode("buckets").alias("bucket"), "node")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "bucket"), "members")
+    # The text that others were copied from meets most of them, and more of them than they meet each other.
+    met = members.groupBy("node").agg(F.sum("size").alias("met")).join(
+        classes.select("node", F.col("n_shingles").alias("n"), "sketch", F.col("node").alias("component")), "node")
+    active = stored(members.select("bucket", "node").join(met, "node"), "members-0")
     links: list[DataFrame] = []
     found = classes.select("node", F.col("node").alias("component"))
     tested: list[DataFrame] = []
@@ -208,17 +210,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
     while not active.isEmpty():
         step = len(tested)
         centre_class = F.pmod(F.xxhash64("node"), F.lit(centres_per_bucket)).alias("centre_class")
-        # Each bucket has centres of its own, so a class meets many and is soon linked to its group.
-        centres = active.groupBy("bucket", centre_class).agg(
-            F.min(F.struct(F.xxhash64("node", "bucket"), "node", "n", "shared", "component")).alias("c")).select(
-            "bucket", F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n"), F.col("c.shared").alias("centre_shared"),
-            F.col("c.component").alias("centre_component"))
-        # The most that two sets can have in common, given their sizes and the shingles that only they have.
-        most = F.least("shared", "centre_shared")
+        centres = active.groupBy("bucket", centre_class).agg(F.max(F.struct("met", "node", "n", "sketch", "component")).alias("c")).select(
+            "bucket", F.col("c.node").alias("centre"), F.struct("c.n", "c.sketch", "c.component").alias("c"))
         pairs = (
             active.join(centres, "bucket")
-            .where(F.col("component") != F.col("centre_component"))
-            .where(100 * most >= percent * (F.col("n") + F.col("centre_n") - most))
+            .where(F.col("component") != F.col("c.component"))
+            .where(may_be_similar(F.col("sketch"), F.col("c.sketch"), F.col("n") + F.col("c.n"), percent))
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
             .distinct()
         )
@@ -231,22 +228,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 75, shi
         tested.append(pairs.select("a", "b"))
         # Centres have met every member of their bucket.
         rest = active.join(centres.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-        if n_pairs := pairs.count():
-            new_links = stored(linked_pairs(docs, pairs, n_pairs, percent, shingle_size), f"links-{step}")
+        if not pairs.isEmpty():
+            new_links = stored(linked_pairs(docs, pairs, percent, shingle_size), f"links-{step}")
             if not new_links.isEmpty():
                 links.append(new_links)
                 found = components(spark, reduce(DataFrame.union, links))
-                rest = rest.drop("component").join(found, "node", "left").select(
-                    "bucket", "node", "n", "shared", F.coalesce("component", "node").alias("component"))
+                rest = rest.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
         centres_per_bucket *= CENTRE_GROWTH
         active = stored(rest.join(mixed.select("bucket"), "bucket"), f"members-{step + 1}")
-        if step == 0 and not active.isEmpty():
-            remaining = about.join(active.select("node").distinct(), "node", "left_semi")
-            active = stored(
-                active.drop("shared").join(shared_shingles(docs, remaining, shingle_size), "node")
-                .where(100 * F.col("shared") >= percent * F.col("n"))
-                .select("bucket", "node", "n", "shared", "component"), "members-bounded")
 
     labelled = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -30,7 +30,6 @@ from tidemark.session import new_workspace
 
 # Pieces of one length are ranked in groups of about this many rows.
 RANK_GROUP_ROWS = 50_000
-MAX_RANK_GROUPS = 4096
 
 
 def piece_bounds(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -145,7 +144,7 @@ def _places(layouts: list[tuple[int, list[tuple[int, int]]]]) -> dict[int, np.nd
 
 def _ranked(pieces: DataFrame, n_pieces: int) -> DataFrame:
     """Number the pieces of each length from 0, ranking in groups of bounded size."""
-    groups = min(MAX_RANK_GROUPS, 1 + n_pieces // RANK_GROUP_ROWS)
+    groups = 1 + n_pieces // RANK_GROUP_ROWS
     grouped = pieces.withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     before = (
         grouped.groupBy("length", "rank_group").agg(F.count("*").alias("n"))

@@ -38,9 +38,7 @@ STEP = 8192
 RATE = 0.1
 # Squared gradient that a weight starts with: about that of one token in a step.
 FIRST_SQUARE = 1e-7
-COPY_TOKENS = 8_000_000
-# A small corpus gets more copies, one for each core, if each has at least this many tokens.
-LEAST_TOKENS = 1_000_000
+COPY_TOKENS = 4_000_000
 MERGE = 64
 # Weights in one row, so that copies are averaged slice by slice.
 SLICE = 1 << 18
@@ -185,6 +183,11 @@ def train_on(network: Network, texts: list[bytes], n_tokens: int) -> int:
     return steps
 
 
+def copies_for(total: int) -> int:
+    """Copies of the network for a corpus of ``total`` tokens, the same on every cluster."""
+    return -(-total // COPY_TOKENS)
+
+
 def train(encoded: DataFrame, n_tokens: int) -> bytes | None:
     """Train copies of the network on parts of the corpus and average them; None without any token."""
 
@@ -206,9 +209,8 @@ def train(encoded: DataFrame, n_tokens: int) -> bytes | None:
     if not total:
         return None
     fields = "part long, slice long, steps long, weights binary"
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    texts = encoded.select("ids").coalesce(max(1, total // COPY_TOKENS, min(cores, total // LEAST_TOKENS)))
-    copies, left = texts.mapInArrow(fit, fields), texts.rdd.getNumPartitions()
+    left = copies_for(total)
+    copies = encoded.select("ids").repartition(left).mapInArrow(fit, fields)
     while left > 1:
         copies = copies.groupBy(F.floor(F.col("part") / MERGE), "slice").applyInArrow(merge, fields)
         left = -(-left // MERGE)
