@@ -110,6 +110,11 @@ def encoder_of(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def forget_encoders() -> None:
+    """Give back the memory of this worker's encoders: Spark reuses workers for jobs that need none."""
+    encoder_of.cache_clear()
+
+
 def texts_of(column, step: int = 256) -> Iterator[list]:
     """The values of an Arrow column in short lists, so few are Python objects at once."""
     for start in range(0, len(column), step):

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.components import components
-from tidemark.llm.encoding import texts_of
+from tidemark.llm.encoding import forget_encoders, texts_of
 from tidemark.llm.shingles import common, mix, shingle_set, word_hashes
 from tidemark.session import new_workspace
 
@@ -100,6 +100,7 @@ def document_sets(docs: DataFrame, shingle_size: int) -> DataFrame:
     ])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         hashes = word_hashes()
         for batch in batches:
             sizes, digests, buckets, sketches = [], [], [], []
