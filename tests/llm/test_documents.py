@@ -5,6 +5,7 @@ import random
 import zlib
 from array import array
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -54,6 +55,20 @@ def test_pieces_encode_like_whole_texts(name, texts, special_names_are_text, mon
     assert [list(memoryview(x).cast("I")) for x in encoded] == [ids_of(name, text, special_names_are_text) for text in texts] * 2
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_column_is_encoded_like_its_texts(name, texts, monkeypatch):
+    """Made-up texts with odd spaces, accents and line ends, many of them in a chunk; long words are not kept."""
+    monkeypatch.setattr(encoding, "CHUNK_BYTES", 2_000)
+    rng = random.Random(4)
+    parts = ["Été", "straße,", "İi", "ǅ", "e\u0301a", "end.\nNext", "end.\n\nNext", "it's", "", "", "\u00a0x", "\n", "a-b-c", "12,5", "x" * 90, "日本"]
+    texts = [*texts, None, *(" ".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(300))]
+    encoder = TextEncoder(tokenizer_path(name))
+    encoded = list(encoder.encode_all(pa.array(["left out", *texts], pa.string()).slice(1)))
+    plain = Tokenizer.from_file(tokenizer_path(name))
+    assert [list(memoryview(x).cast("I")) for x in encoded] == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert max(map(len, encoder.pieces.to_pylist())) <= encoding.MAX_PIECE_BYTES
+
+
 def test_packing_places_every_token_once(spark, docs, texts):
     rows = packing.pack_documents(spark, docs, tokenizer_path("byte_bpe_50k.json"), capacity=64).collect()
     for doc_id, text in enumerate(texts):
