@@ -143,6 +143,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r["kept"] == (k == r["component_id"]) for k, r in found.items())
 
 
+def test_only_texts_of_candidate_pairs_are_moved(spark, monkeypatch):
+    keys = [-2**63, -65, -1, 0, 63, 64, 2**63 - 1, *random.Random(3).sample(range(10**15), 200)]
+    wanted = spark.createDataFrame([(k,) for k in keys], "key long")
+    texts = spark.createDataFrame([(k, b"made up") for k in [*keys, keys[0], *range(10**16, 10**16 + 5_000)]], "key long, text binary")
+    found = [r["key"] for r in near_duplicates.possibly_wanted(texts, wanted, len(keys)).collect()]
+    assert sorted(k for k in found if k in keys) == sorted([*keys, keys[0]])
+    assert len(found) < 1_000
+    monkeypatch.setattr(near_duplicates, "MAX_FILTER_BITS", 64)
+    assert set(keys) <= {r["key"] for r in near_duplicates.possibly_wanted(texts, wanted, len(keys)).collect()}
+
+
 def test_near_duplicates_accept_missing_ids_and_empty_tables(spark, docs, texts):
     assert near_duplicates.near_duplicates(spark, docs).count() == len(texts) + 1
     assert near_duplicates.near_duplicates(spark, docs.limit(0)).count() == 0
