@@ -2,8 +2,11 @@
 
 import hashlib
 import random
+import subprocess
+import sys
 import zlib
 from array import array
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -69,6 +72,24 @@ def test_a_column_is_encoded_like_its_texts(name, texts, monkeypatch):
     assert max(map(len, encoder.pieces.to_pylist())) <= encoding.MAX_PIECE_BYTES
 
 
+def test_encoding_needs_little_memory_for_texts_of_many_words():
+    """Made-up text of over a million different words, encoded in a process of its own."""
+    code = """if True:
+        import random, resource, sys
+        import pyarrow as pa
+        from tidemark.llm.encoding import TextEncoder
+        rng = random.Random(6)
+        texts = pa.array([" ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(1000)) for _ in range(1500)])
+        encoder = TextEncoder(sys.argv[1])
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        assert sum(len(ids) > 4000 for ids in encoder.encode_all(texts)) == len(texts)
+        print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) >> 10)
+    """
+    done = subprocess.run([sys.executable, "-c", code, tokenizer_path("byte_bpe_50k.json")], capture_output=True, text=True, check=True,
+                          cwd=Path(encoding.__file__).parents[2])
+    assert int(done.stdout) < 400
+
+
 def test_packing_places_every_token_once(spark, docs, texts):
     rows = packing.pack_documents(spark, docs, tokenizer_path("byte_bpe_50k.json"), capacity=64).collect()
     for doc_id, text in enumerate(texts):
