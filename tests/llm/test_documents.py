@@ -330,3 +330,11 @@ def test_every_token_is_a_training_target_once():
     texts = [range(0, 20_000), [], range(20_000, 20_003)]
     pseudo_likelihood.train_on(Recorder(), [array("H", ids).tobytes() for ids in texts], 50_000)
     assert sorted(seen) == list(range(20_003))
+
+
+def test_tokens_that_a_network_never_met_take_no_space_when_copies_are_gathered():
+    network = pseudo_likelihood.Network(50_000)
+    pseudo_likelihood.train_on(network, [array("H", range(300)).tobytes()], 50_000)
+    moved = network.moved()
+    assert moved.any() and len(zlib.compress(moved, 1)) < moved.nbytes / 50
+    assert abs(pseudo_likelihood.first_weights(len(moved)) + moved - network.flat).max() < 1e-6
